@@ -59,7 +59,13 @@ def normalize_product_text(df: DataFrame, position: str = POSITION) -> DataFrame
     )
 
 
-def keep_first(df: DataFrame, key: str | list[str] = "id", order: str = POSITION) -> DataFrame:
+def _order_cols(order: str | list[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
+def keep_first(
+    df: DataFrame, key: str | list[str] = "id", order: str | list[str] = POSITION
+) -> DataFrame:
     """Keep, per key, the row with the smallest ``order`` value.
 
     Rows sharing the order value are identical copies, so the choice is unique
@@ -68,21 +74,23 @@ def keep_first(df: DataFrame, key: str | list[str] = "id", order: str = POSITION
     (``WindowGroupLimit``), so a hot key costs no more than a cold one.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in _order_cols(order)])
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def keep_last(df: DataFrame, key: str | list[str] = "id", order: str = POSITION) -> DataFrame:
+def keep_last(
+    df: DataFrame, key: str | list[str] = "id", order: str | list[str] = POSITION
+) -> DataFrame:
     """Keep, per key, the row with the largest ``order`` value (latest delivery)."""
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in _order_cols(order)])
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
 def clean_products(
     df: DataFrame,
     loaded_at: dt.datetime | str | None = None,
-    position: str | None = POSITION,
+    position: str | list[str] | None = POSITION,
 ) -> DataFrame:
     """Clean raw product records.
 
@@ -96,13 +104,14 @@ def clean_products(
     Without a position column the rows are ranked by all their columns, which
     keeps the result repeatable.
     """
-    if position is None or position not in df.columns:
-        position = "_order"
-        df = df.withColumn(position, F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    first = keep_first(df, "id", position)
+    order = [] if position is None else _order_cols(position)
+    if not order or any(c not in df.columns for c in order):
+        order = ["_order"]
+        df = df.withColumn("_order", F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    first = keep_first(df, "id", order)
     price = round_cents("price")
     rate = nan_to_null(F.col("rating.rate"))
-    extras = [c for c in first.columns if c not in _RAW_PRODUCT_COLUMNS and c != position]
+    extras = [c for c in first.columns if c not in _RAW_PRODUCT_COLUMNS and c not in order]
     return first.select(
         "id",
         strip_space("title").alias("title"),

@@ -60,7 +60,7 @@ _RAW_USER_COLUMNS = ("address", "id", "email", "username", "password", "name", "
 def clean_users(
     df: DataFrame,
     loaded_at: dt.datetime | str | None = None,
-    position: str | None = POSITION,
+    position: str | list[str] | None = POSITION,
 ) -> DataFrame:
     """Clean raw user records, one output row per input row.
 
@@ -69,7 +69,8 @@ def clean_users(
     one load time. ``name``, ``address``, ``__v`` and the position column are
     dropped; other unknown columns pass through after ``phone``.
     """
-    extras = [c for c in df.columns if c not in _RAW_USER_COLUMNS and c != position]
+    order = [] if position is None else ([position] if isinstance(position, str) else position)
+    extras = [c for c in df.columns if c not in _RAW_USER_COLUMNS and c not in order]
     return df.select(
         "id",
         lower_strip("email").alias("email"),

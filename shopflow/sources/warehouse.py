@@ -18,15 +18,16 @@ gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from .. import schemas as S
 
 ENTITIES = ("products", "carts", "users")
 
-# Spark save modes for the load modes of the reference job's table writer.
+# Spark save modes for the three load modes: replace, append and fail if present.
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 BUCKET = "_bucket"
@@ -88,10 +89,11 @@ def bucket_of(col: str, buckets: int) -> F.Column:
 
 
 def create_bucketed_table(
-    spark: SparkSession, table: str, entity: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, table: str, entity: str | T.StructType, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Create a declared table partitioned by the hash bucket of its key."""
-    ddl = S.ddl(S.warehouse_schema(entity))
+    """Create a table (declared, or of a schema) partitioned by its key's hash bucket."""
+    schema = S.warehouse_schema(entity) if isinstance(entity, str) else entity
+    ddl = S.ddl(schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{BUCKET}` int) "
         f"USING parquet PARTITIONED BY (`{BUCKET}`)"
@@ -104,6 +106,28 @@ def _touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
     return sorted(r["b"] for r in rows)
 
 
+def _rewrite_buckets(
+    spark: SparkSession, table: str, merged: DataFrame, touched: list[int], key: str, buckets: int
+) -> None:
+    """Overwrite the touched buckets with ``merged``; emptied buckets are dropped."""
+    columns = [c for c in spark.table(table).columns if c != BUCKET]
+    merged = merged.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
+    present = {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.select(*columns, BUCKET).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for b in sorted(set(touched) - present):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{BUCKET}` = {b})")
+
+
+def _touched_rows(spark: SparkSession, table: str, touched: list[int]) -> DataFrame:
+    df = spark.table(table)
+    return df.where(F.col(BUCKET).isin(touched)).select(*[c for c in df.columns if c != BUCKET])
+
+
 def merge_by_key(
     spark: SparkSession,
     table: str,
@@ -121,20 +145,32 @@ def merge_by_key(
     touched = _touched_buckets(replaced_keys, key, buckets)
     if not touched:
         return
-    columns = [c for c in spark.table(table).columns if c != BUCKET]
-    current = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*columns)
+    current = _touched_rows(spark, table, touched)
     kept = current.join(replaced_keys.select(key).distinct(), key, "left_anti")
-    merged = kept.unionByName(rows.select(*columns)).withColumn(BUCKET, bucket_of(key, buckets))
-    merged = merged.checkpoint(eager=True)
-    present = {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.select(*columns, BUCKET).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    for b in sorted(set(touched) - present):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{BUCKET}` = {b})")
+    _rewrite_buckets(spark, table, kept.unionByName(rows.select(*current.columns)), touched, key, buckets)
+
+
+def merge_latest(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    key: str,
+    order: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Keep, per key, the row with the largest ``order`` among the table and ``rows``.
+
+    Applying the same rows again, or older rows after newer ones, changes
+    nothing, so replays after a failure are harmless.
+    """
+    touched = _touched_buckets(rows, key, buckets)
+    if not touched:
+        return
+    current = _touched_rows(spark, table, touched)
+    both = current.unionByName(rows.select(*current.columns))
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    latest = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    _rewrite_buckets(spark, table, latest, touched, key, buckets)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time in UTC: date, 'T', time with optional fraction, 'Z'.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+# ISO-8601 date-time in UTC: date, 'T', time with optional fraction, 'Z'
+# (\z, not $, which would also match before a final line break).
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def _col(c: Column | str) -> Column:

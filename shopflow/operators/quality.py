@@ -20,10 +20,11 @@ from ..functions.text import is_blank, strip_space
 from ..functions.times import parse_utc_instant
 from .products import POSITION
 
-# Zip codes: five ASCII digits, optionally a hyphen and four more.
-ZIPCODE_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+# Zip codes: five ASCII digits, optionally a hyphen and four more. Patterns end
+# in \z, since Java's $ also matches before a final line break.
+ZIPCODE_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
 # An email holds exactly one @ with at least one character on each side.
-EMAIL_PATTERN = r"^[^@]+@[^@]+$"
+EMAIL_PATTERN = r"^[^@]+@[^@]+\z"
 
 
 def _with_duplicate_flag(df: DataFrame, key: str, position: str) -> DataFrame:

@@ -8,7 +8,7 @@ partial aggregation instead of landing whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_day
@@ -48,14 +48,26 @@ def units_by_price_tier(line_items: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def _per_cart(line_items: DataFrame, key: Column, *extra) -> DataFrame:
+    """Line items and units per (key, cart): the first of two aggregation levels.
+
+    Distinct carts per key then become a plain count of the second level, so
+    no ``Expand`` of the input is needed and both levels combine map-side.
+    """
+    return line_items.groupBy(key.alias("_key"), "cart_id").agg(
+        F.count(F.lit(1)).alias("line_items"), F.sum("quantity").alias("units"), *extra
+    )
+
+
 def units_by_day(line_items: DataFrame) -> DataFrame:
     """Carts, line items and units per UTC calendar day of the cart time."""
     return (
-        line_items.groupBy(utc_day("date").alias("day"))
+        _per_cart(line_items, utc_day("date"))
+        .groupBy(F.col("_key").alias("day"))
         .agg(
-            F.countDistinct("cart_id").alias("carts"),
-            F.count(F.lit(1)).alias("line_items"),
-            F.sum("quantity").alias("units"),
+            F.count(F.lit(1)).alias("carts"),
+            F.sum("line_items").alias("line_items"),
+            F.sum("units").alias("units"),
         )
         .orderBy("day")
     )
@@ -63,12 +75,15 @@ def units_by_day(line_items: DataFrame) -> DataFrame:
 
 def user_activity(line_items: DataFrame) -> DataFrame:
     """Per user with line items: carts, line items, units, first and last cart time."""
-    return line_items.groupBy("user_id").agg(
-        F.countDistinct("cart_id").alias("carts"),
-        F.count(F.lit(1)).alias("line_items"),
-        F.sum("quantity").alias("units"),
-        F.min("date").alias("first_cart"),
-        F.max("date").alias("last_cart"),
+    per_cart = _per_cart(
+        line_items, F.col("user_id"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    return per_cart.groupBy(F.col("_key").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.sum("line_items").alias("line_items"),
+        F.sum("units").alias("units"),
+        F.min("first").alias("first_cart"),
+        F.max("last").alias("last_cart"),
     )
 
 
@@ -113,13 +128,14 @@ def top_products_per_category(
 def orphan_cart_items(line_items: DataFrame, products: DataFrame) -> DataFrame:
     """Line items naming no delivered product id, per product id."""
     known = products.select(F.col("id").alias("product_id"))
+    orphans = line_items.join(known, "product_id", "left_anti")
     return (
-        line_items.join(known, "product_id", "left_anti")
-        .groupBy("product_id")
+        _per_cart(orphans, F.col("product_id"))
+        .groupBy(F.col("_key").alias("product_id"))
         .agg(
-            F.count(F.lit(1)).alias("line_items"),
-            F.countDistinct("cart_id").alias("carts"),
-            F.sum("quantity").alias("units"),
+            F.sum("line_items").alias("line_items"),
+            F.count(F.lit(1)).alias("carts"),
+            F.sum("units").alias("units"),
         )
         .orderBy("product_id")
     )
@@ -128,11 +144,15 @@ def orphan_cart_items(line_items: DataFrame, products: DataFrame) -> DataFrame:
 def unknown_cart_users(carts: DataFrame, users: DataFrame) -> DataFrame:
     """Cart owners with no user record: cart rows and distinct carts per owner."""
     known = users.select(F.col("id").alias("userId"))
-    return (
+    per_cart = (
         carts.select("userId", "id")
         .join(known, "userId", "left_anti")
-        .groupBy("userId")
-        .agg(F.count(F.lit(1)).alias("cart_rows"), F.countDistinct("id").alias("carts"))
+        .groupBy("userId", "id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        per_cart.groupBy("userId")
+        .agg(F.sum("rows").alias("cart_rows"), F.count(F.lit(1)).alias("carts"))
         .orderBy("userId")
     )
 

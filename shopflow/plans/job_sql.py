@@ -26,8 +26,13 @@ def _strip(expr: str) -> str:
     return f"trim({expr}, {WS})"
 
 
+def _nan_null(expr: str) -> str:
+    """The double with NaN made null (DuckDB's isnan() misses some NaNs)."""
+    return f"(CASE WHEN isfinite({expr}) OR isinf({expr}) THEN {expr} END)"
+
+
 def _round_cents(expr: str) -> str:
-    return f"(round_even((CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END) * 100, 0) / 100)"
+    return f"(round_even({_nan_null(expr)} * 100, 0) / 100)"
 
 
 def _tier(expr: str) -> str:
@@ -39,7 +44,7 @@ def _tier(expr: str) -> str:
     )
 
 
-_RATE = "(CASE WHEN isnan(rating.rate) THEN NULL ELSE rating.rate END)"
+_RATE = _nan_null("rating.rate")
 
 FIRST_PRODUCTS_CTE = """
 first_products AS (

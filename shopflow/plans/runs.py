@@ -292,6 +292,8 @@ def position_batches(df: DataFrame, batches: int, position: str = POSITION) -> l
     The range bounds are approximate quantiles of the position (a handful of
     numbers); every row falls in exactly one range.
     """
+    if batches <= 1:
+        return [df]
     cuts = df.approxQuantile(position, [i / batches for i in range(1, batches)], 0.001)
     bounds = [None, *sorted(set(cuts)), None]
     parts = []

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``shopflow.plans.jobs``.
+"""Expected-result SQL (DuckDB dialect) for the jobs in ``shopflow.plans.jobs``.
 
 Each constant states, over the raw shop tables registered as views under their
 own names, what the job of the same name returns. The tests run both and

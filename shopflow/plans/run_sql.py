@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the writing jobs in ``shopflow.plans.runs``.
+"""Expected-result SQL (DuckDB dialect) for the writing jobs in ``shopflow.plans.runs``.
 
 Each constant states what the job of the same name returns, over the raw shop
 tables registered as views under their own names. Jobs whose result depends

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Each job with expected-result SQL returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Laws of the jobs without exact reference SQL: bounds, idempotency, plan shape."""
+"""Laws of the jobs without exact expected-result SQL: bounds, idempotency, plan shape."""
 
 from __future__ import annotations
 

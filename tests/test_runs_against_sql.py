@@ -1,4 +1,4 @@
-"""Writing jobs with reference SQL return the same rows as that SQL in DuckDB."""
+"""Writing jobs with expected-result SQL return the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 

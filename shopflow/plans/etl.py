@@ -140,11 +140,13 @@ def read_clean_snapshots(spark: SparkSession, clean_dir: str) -> dict[str, DataF
 # --- load ---------------------------------------------------------------------
 
 
-def load_stage(spark: SparkSession, clean: dict[str, DataFrame], database: str) -> DataFrame:
+def load_stage(
+    spark: SparkSession, clean: dict[str, DataFrame], database: str, conform_columns: bool = True
+) -> DataFrame:
     """Create the warehouse tables if absent and replace them; rows per table."""
     W.create_tables(spark, database)
     for entity in W.ENTITIES:
-        W.replace_table(clean[entity], database, entity)
+        W.replace_table(clean[entity], database, entity, conform_columns)
     return warehouse_counts(spark, database)
 
 
@@ -164,6 +166,7 @@ def direct_load(
     database: str,
     loaded_at: dt.datetime | str | None = None,
     position: str | list[str] | None = "src_pos",
+    conform_columns: bool = True,
 ) -> dict[str, int]:
     """Clean nested source records and replace the warehouse tables directly.
 
@@ -177,7 +180,9 @@ def direct_load(
     for entity in W.ENTITIES:
         clean = clean_entity(entity, decode_nested(raw[entity], entity), loaded_at, position)
         obs = Observation(f"load_{entity}")
-        W.replace_table(clean.observe(obs, F.count(F.lit(1)).alias("rows")), database, entity)
+        W.replace_table(
+            clean.observe(obs, F.count(F.lit(1)).alias("rows")), database, entity, conform_columns
+        )
         written[entity] = obs.get["rows"]
     return written
 

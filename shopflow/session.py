@@ -18,8 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that write snapshots, tables or checkpoints put them under this
-    folder, which every executor can reach. Only when the session names none
-    (a local run or a test) is a fresh local folder created and set.
+    folder, which every executor can reach. Only a local-mode session that
+    names none gets a fresh local folder; a cluster session must name one.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -29,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="shopflow-")
     sc.setCheckpointDir(local)
     return local

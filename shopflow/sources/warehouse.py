@@ -59,9 +59,18 @@ def conform(df: DataFrame, entity: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def replace_table(df: DataFrame, database: str, entity: str) -> None:
-    """Replace a declared table's whole content with a clean frame."""
-    conform(df, entity).write.insertInto(table_name(database, entity), overwrite=True)
+def replace_table(df: DataFrame, database: str, entity: str, conform_columns: bool = True) -> None:
+    """Replace a warehouse table's whole content with a clean frame.
+
+    By default the frame is projected to the declared columns (so, for users,
+    the password is dropped). With ``conform_columns=False`` the frame is
+    written as it is, replacing the table's definition with the frame's.
+    """
+    table = table_name(database, entity)
+    if conform_columns:
+        conform(df, entity).write.insertInto(table, overwrite=True)
+    else:
+        df.write.mode("overwrite").format("parquet").option("overwriteSchema", "true").saveAsTable(table)
 
 
 def load_table(df: DataFrame, table: str, if_exists: str = "replace") -> bool:

@@ -156,3 +156,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     base = _multiset(clean_products(raw, RUN_LOADED_AT))
     for n in (1, 5, 13):
         assert _multiset(clean_products(raw.repartition(n), RUN_LOADED_AT)) == base
+
+
+def test_unconformed_load_keeps_the_password(spark, sf0001):
+    database = runs.new_database(spark, "loadtest")
+    etl.direct_load(spark, runs.shop_raw(spark, sf0001), database, RUN_LOADED_AT, conform_columns=False)
+    assert "password" in W.scan(spark, database, "users").columns

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import utc_day
+from ..functions.numbers import cents
+from ..functions.times import parse_utc_instant, utc_day
 from .products import POSITION, keep_last
 
 # Number of products per category the top-products report keeps.
@@ -192,3 +193,57 @@ def repeated_products_in_cart(carts: DataFrame, position: str = POSITION) -> Dat
         .select(position, "cart_id", "product_id", "times", "quantity")
         .orderBy(position, "product_id")
     )
+
+
+def revenue_by_category(line_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue (units x clean price) per non-null category of matched items.
+
+    Revenue is summed in whole cents per product first, so it is exact; items
+    of products without a price add units but no revenue.
+    """
+    per_product = line_items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    priced = products.select("id", "category", cents("price").alias("cents")).where(
+        F.col("category").isNotNull()
+    )
+    return (
+        per_product.join(priced, per_product["product_id"] == priced["id"], "inner")
+        .groupBy("category")
+        .agg(
+            F.sum("units").alias("units"),
+            (F.sum(F.col("units") * F.col("cents")) / 100.0).alias("revenue"),
+        )
+        .orderBy(F.desc("revenue"), "category")
+    )
+
+
+# Fetch delays (whole days from cart time to fetch time) grouped into bands.
+DELAY_BANDS = (
+    ("before_cart_time", None, 0),
+    ("0-3 days", 0, 4),
+    ("4-59 days", 4, 60),
+    ("60+ days", 60, None),
+)
+
+
+def fetch_delay_bands(carts: DataFrame, position: str = POSITION) -> DataFrame:
+    """Delivered cart rows (copies once) per band of delay between cart time and fetch.
+
+    A negative delay means the cart time lies after the fetch; 60 days or more
+    marks the late carts.
+    """
+    seconds = F.unix_micros(F.col("fetched_at")) - F.unix_micros(parse_utc_instant("date"))
+    days = F.floor(seconds / F.lit(86_400_000_000))
+    band = None
+    for label, lo, hi in DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days < hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    rows = carts.select(position, band.alias("band"), days.alias("days")).dropDuplicates([position])
+    return (
+        rows.groupBy("band")
+        .agg(F.count(F.lit(1)).alias("carts"), F.max("days").alias("max_days"))
+        .orderBy("band")
+    )

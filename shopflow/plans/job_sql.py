@@ -314,3 +314,23 @@ SELECT src_pos, id AS cart_id, item.productId AS product_id, count(*) AS times,
        sum(item.quantity) AS quantity
 FROM items GROUP BY src_pos, id, item.productId HAVING count(*) > 1
 ORDER BY src_pos, product_id"""
+
+REVENUE_BY_CATEGORY = f"""
+WITH {CLEAN_PRODUCTS_CTE}, {LINE_ITEMS_CTE},
+totals AS (SELECT product_id, sum(quantity) AS units FROM line_items GROUP BY product_id)
+SELECT p.category, CAST(sum(t.units) AS BIGINT) AS units,
+       CAST(sum(t.units * CAST(round_even(p.price * 100, 0) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue
+FROM totals t JOIN clean_products p ON t.product_id = p.id
+WHERE p.category IS NOT NULL GROUP BY p.category ORDER BY revenue DESC, p.category"""
+
+FETCH_DELAY_BANDS = """
+WITH rows_once AS (
+    SELECT DISTINCT src_pos,
+           CAST(floor((epoch_us(fetched_at) - epoch_us(CAST(date AS TIMESTAMPTZ))) / 86400000000.0)
+                AS BIGINT) AS days
+    FROM shop_carts
+)
+SELECT CASE WHEN days < 0 THEN 'before_cart_time' WHEN days < 4 THEN '0-3 days'
+            WHEN days < 60 THEN '4-59 days' ELSE '60+ days' END AS band,
+       count(*) AS carts, max(days) AS max_days
+FROM rows_once GROUP BY 1 ORDER BY 1"""

@@ -224,3 +224,13 @@ def cart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_products_in_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     return SA.repeated_products_in_cart(shop_carts(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.revenue_by_category(
+        cart_line_items(spark, data_dir), clean_products(spark, data_dir)
+    )
+
+
+def fetch_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.fetch_delay_bands(shop_carts(spark, data_dir))

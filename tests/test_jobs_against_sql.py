@@ -47,6 +47,8 @@ CHECKED = {
     "unknown_cart_users": True,
     "cart_size_distribution": True,
     "repeated_products_in_cart": True,
+    "revenue_by_category": True,
+    "fetch_delay_bands": True,
 }
 
 

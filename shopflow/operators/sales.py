@@ -173,24 +173,23 @@ def cart_size_distribution(carts: DataFrame, position: str = POSITION) -> DataFr
 def repeated_products_in_cart(carts: DataFrame, position: str = POSITION) -> DataFrame:
     """Per delivered row, the products its list names more than once.
 
-    Items are exploded with their list index and copies of a row are removed on
-    (position, index), a fixed-width key, before grouping.
+    Repeats are found inside each row with array functions (no shuffle of the
+    items); only the small result is deduplicated, which takes copies of a row
+    (equal position) once.
     """
-    items = carts.select(
-        position, F.col("id").alias("cart_id"), F.posexplode("products").alias("idx", "item")
-    ).select(
-        position,
-        "cart_id",
-        "idx",
-        F.col("item.productId").alias("product_id"),
-        F.col("item.quantity").alias("quantity"),
-    )
-    once = items.dropDuplicates([position, "idx"])
+    items = F.col("products")
+    ids = F.array_distinct(F.transform(items, lambda it: it["productId"]))
+
+    def stats(pid):
+        same = F.filter(items, lambda it: it["productId"] == pid)
+        total = F.aggregate(same, F.lit(0.0), lambda acc, it: acc + it["quantity"])
+        return F.struct(pid.alias("product_id"), F.size(same).cast("long").alias("times"), total.alias("quantity"))
+
+    repeats = F.filter(F.transform(ids, stats), lambda s: s["times"] > 1)
+    found = carts.select(position, F.col("id").alias("cart_id"), F.explode(repeats).alias("r"))
     return (
-        once.groupBy(position, "cart_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("times"), F.sum("quantity").alias("quantity"))
-        .where(F.col("times") > 1)
-        .select(position, "cart_id", "product_id", "times", "quantity")
+        found.select(position, "cart_id", "r.product_id", "r.times", "r.quantity")
+        .dropDuplicates([position, "product_id"])
         .orderBy(position, "product_id")
     )
 

@@ -258,7 +258,7 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_products(spark: SparkSession, table: str, clean: DataFrame) -> None:
     """Upsert clean product rows (one per id) into a bucketed products table."""
     rows = W.conform(clean, "products")
-    W.merge_by_key(spark, table, rows, clean.select("id"), "id")
+    W.merge_by_key(spark, table, rows, clean.select("id"), "id", may_empty=False)
 
 
 def merge_products_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def merge_users_batch(spark: SparkSession, table: str, batch: DataFrame, loaded_
     """Upsert one batch of delivered user rows: the latest row per id wins."""
     latest = keep_last(batch, "id", POSITION)
     rows = W.conform(clean_users(latest, loaded_at), "users")
-    W.merge_by_key(spark, table, rows, batch.select("id"), "id")
+    W.merge_by_key(spark, table, rows, batch.select("id"), "id", may_empty=False)
 
 
 def merge_carts_batch(spark: SparkSession, table: str, batch: DataFrame, loaded_at) -> None:

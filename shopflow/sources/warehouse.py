@@ -116,12 +116,26 @@ def _touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
 
 
 def _rewrite_buckets(
-    spark: SparkSession, table: str, merged: DataFrame, touched: list[int], key: str, buckets: int
+    spark: SparkSession,
+    table: str,
+    merged: DataFrame,
+    touched: list[int],
+    key: str,
+    buckets: int,
+    may_empty: bool = True,
 ) -> None:
-    """Overwrite the touched buckets with ``merged``; emptied buckets are dropped."""
+    """Overwrite the touched buckets with ``merged``; emptied buckets are dropped.
+
+    ``may_empty=False`` says every touched bucket keeps at least one row (each
+    replaced key comes with a row), which saves the scan for emptied buckets.
+    """
     columns = [c for c in spark.table(table).columns if c != BUCKET]
     merged = merged.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
-    present = {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
+    present = (
+        {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
+        if may_empty
+        else set(touched)
+    )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -144,19 +158,22 @@ def merge_by_key(
     replaced_keys: DataFrame,
     key: str,
     buckets: int = DEFAULT_BUCKETS,
+    may_empty: bool = True,
 ) -> None:
     """Replace the rows of ``replaced_keys`` in a bucketed table with ``rows``.
 
     ``rows`` has the table's declared columns; ``replaced_keys`` one column
     ``key`` with every key of the batch, including keys that now have no row.
-    Only the touched buckets are read and rewritten.
+    Only the touched buckets are read and rewritten. Pass ``may_empty=False``
+    when every replaced key has a row in ``rows``.
     """
     touched = _touched_buckets(replaced_keys, key, buckets)
     if not touched:
         return
     current = _touched_rows(spark, table, touched)
     kept = current.join(replaced_keys.select(key).distinct(), key, "left_anti")
-    _rewrite_buckets(spark, table, kept.unionByName(rows.select(*current.columns)), touched, key, buckets)
+    merged = kept.unionByName(rows.select(*current.columns))
+    _rewrite_buckets(spark, table, merged, touched, key, buckets, may_empty)
 
 
 def merge_latest(
@@ -179,7 +196,7 @@ def merge_latest(
     both = current.unionByName(rows.select(*current.columns))
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     latest = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    _rewrite_buckets(spark, table, latest, touched, key, buckets)
+    _rewrite_buckets(spark, table, latest, touched, key, buckets, may_empty=False)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

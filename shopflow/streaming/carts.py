@@ -109,7 +109,9 @@ def units_by_product(
     )
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        W.merge_by_key(spark, table, batch, batch.select("product_id"), "product_id")
+        W.merge_by_key(
+            spark, table, batch, batch.select("product_id"), "product_id", may_empty=False
+        )
 
     query = (
         totals.writeStream.foreachBatch(replace_totals)

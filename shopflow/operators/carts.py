@@ -46,11 +46,15 @@ def explode_cart_items(df: DataFrame, position: str = POSITION) -> DataFrame:
 
 def cart_casts(df: DataFrame, position: str = POSITION) -> DataFrame:
     """One row per list element: position, index, UTC instant and whole quantity."""
-    items = df.select(position, "date", F.posexplode("products").alias("item_index", "item"))
+    items = df.select(
+        position,
+        parse_utc_instant("date").alias("date"),
+        F.posexplode("products").alias("item_index", "item"),
+    )
     return items.select(
         position,
         "item_index",
-        parse_utc_instant("date").alias("date"),
+        "date",
         whole_quantity(F.col("item.quantity")).alias("quantity"),
     )
 
@@ -61,18 +65,19 @@ def cart_line_items(df: DataFrame, loaded_at: dt.datetime | str | None = None) -
     ``cart_id``, ``user_id`` and ``product_id`` are the renamed ids; ``date`` is
     the ISO-8601 text read as a UTC instant (other text fails the job);
     ``quantity`` is truncated toward zero; ``loaded_at`` is the run's stamp.
-    Nothing is deduplicated: repeated deliveries give their items again.
+    Nothing is deduplicated: repeated deliveries give their items again. The
+    date is parsed once per cart, before the unnest.
     """
     items = df.select(
         F.col("id").alias("cart_id"),
         F.col("userId").alias("user_id"),
-        "date",
+        parse_utc_instant("date").alias("date"),
         F.explode("products").alias("item"),
     )
     return items.select(
         "cart_id",
         "user_id",
-        parse_utc_instant("date").alias("date"),
+        "date",
         F.col("item.productId").alias("product_id"),
         whole_quantity(F.col("item.quantity")).alias("quantity"),
         load_stamp(loaded_at).alias("loaded_at"),

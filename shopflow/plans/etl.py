@@ -33,6 +33,7 @@ from ..operators.carts import cart_line_items
 from ..operators.decode import decode_nested
 from ..operators.products import clean_products
 from ..operators.users import clean_users
+from ..sources import jdbc as J
 from ..sources import snapshots as SN
 from ..sources import warehouse as W
 
@@ -222,3 +223,34 @@ def audit_stamp(clean: dict[str, DataFrame]) -> DataFrame:
         ]
     )
 
+
+
+def staged_run(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    work_dir: str,
+    database: str,
+    loaded_at: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Extract, transform and load in turn, with snapshots under ``work_dir``.
+
+    ``raw`` holds each entity's records as read from JSON arrays (with
+    ``src_file`` and ``src_index``). Returns the rows of each warehouse table.
+    """
+    raw_dir = os.path.join(work_dir, "raw")
+    clean_dir = os.path.join(work_dir, "clean")
+    extract_stage(raw, raw_dir)
+    transform_stage(read_raw_snapshots(spark, raw_dir), clean_dir, loaded_at, EXTRACT_POSITION)
+    return load_stage(spark, read_clean_snapshots(spark, clean_dir), database)
+
+
+def load_stage_jdbc(
+    clean: dict[str, DataFrame], url: str, properties: dict | None = None, prefix: str = ""
+) -> None:
+    """Replace the three warehouse tables of a JDBC database with clean frames.
+
+    Each table is projected to its declared columns and its content replaced
+    (truncate and insert in batches), keeping the table's definition.
+    """
+    for entity in W.ENTITIES:
+        J.write_table(W.conform(clean[entity], entity), url, prefix + entity, properties=properties)

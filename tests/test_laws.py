@@ -162,3 +162,40 @@ def test_unconformed_load_keeps_the_password(spark, sf0001):
     database = runs.new_database(spark, "loadtest")
     etl.direct_load(spark, runs.shop_raw(spark, sf0001), database, RUN_LOADED_AT, conform_columns=False)
     assert "password" in W.scan(spark, database, "users").columns
+
+
+def test_dashboard_figures_equal_the_reports(spark, sf0001):
+    counts = {r.report: r.rows for r in runs.dashboard_reports(spark, sf0001).collect()}
+    assert counts["units_by_product"] == jobs.units_by_product(spark, sf0001).count()
+    assert counts["product_listing"] == jobs.product_listing(spark, sf0001).count()
+    assert counts["kpi_summary"] == 1 and counts["top_rated_products"] == 10
+
+
+def test_staged_run_and_jdbc_load(spark, sf0001, tmp_path):
+    from shopflow.operators.carts import cart_line_items
+    from shopflow.operators.products import clean_products
+    from shopflow.operators.users import clean_users
+
+    raw = runs.shop_raw(spark, sf0001)
+    clean = {
+        "products": clean_products(raw["products"], RUN_LOADED_AT),
+        "carts": cart_line_items(raw["carts"], RUN_LOADED_AT),
+        "users": clean_users(raw["users"], RUN_LOADED_AT),
+    }
+    url = f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": runs.DERBY_DRIVER}
+    etl.load_stage_jdbc(clean, url, props)
+    for entity in W.ENTITIES:
+        back = spark.read.format("jdbc").options(url=url, dbtable=entity, **props).load()
+        assert back.count() == clean[entity].count()
+        assert [c.lower() for c in back.columns] == list(S.WAREHOUSE_COLUMNS[entity])
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from shopflow.__main__ import main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert "units_by_product" in listed and "shop_raw" not in listed
+    main(["kpi_summary", sf0001, "--rows", "1"])
+    assert "total_products" in capsys.readouterr().out

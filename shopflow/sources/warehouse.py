@@ -32,7 +32,9 @@ WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexist
 
 BUCKET = "_bucket"
 # Hash buckets of a merged table; a batch rewrites only the buckets it touches.
+# Choose about one bucket per 256 MB of table; the count is stored with the table.
 DEFAULT_BUCKETS = 64
+BUCKETS_PROPERTY = "shopflow.key_buckets"
 
 
 def table_name(database: str, entity: str) -> str:
@@ -100,15 +102,27 @@ def bucket_of(col: str, buckets: int) -> F.Column:
 def create_bucketed_table(
     spark: SparkSession, table: str, entity: str | T.StructType, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Create a table (declared, or of a schema) partitioned by its key's hash bucket."""
+    """Create a table (declared, or of a schema) partitioned by its key's hash bucket.
+
+    The bucket count is kept as a table property, so every merge into the
+    table buckets keys the same way.
+    """
     schema = S.warehouse_schema(entity) if isinstance(entity, str) else entity
     ddl = S.ddl(schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{BUCKET}` int) "
-        f"USING parquet PARTITIONED BY (`{BUCKET}`)"
+        f"USING parquet PARTITIONED BY (`{BUCKET}`) "
+        f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')"
     )
 
 
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """The bucket count a bucketed table was created with."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").collect()
+    value = rows[0]["value"] if rows else None
+    return int(value) if value and value.isdigit() else DEFAULT_BUCKETS
+
+
 def _touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
     """Bucket numbers a batch touches: at most ``buckets`` small integers."""
     rows = keys.select(bucket_of(key, buckets).alias("b")).distinct().collect()
@@ -157,7 +171,6 @@ def merge_by_key(
     rows: DataFrame,
     replaced_keys: DataFrame,
     key: str,
-    buckets: int = DEFAULT_BUCKETS,
     may_empty: bool = True,
 ) -> None:
     """Replace the rows of ``replaced_keys`` in a bucketed table with ``rows``.
@@ -167,6 +180,7 @@ def merge_by_key(
     Only the touched buckets are read and rewritten. Pass ``may_empty=False``
     when every replaced key has a row in ``rows``.
     """
+    buckets = table_buckets(spark, table)
     touched = _touched_buckets(replaced_keys, key, buckets)
     if not touched:
         return
@@ -182,13 +196,13 @@ def merge_latest(
     rows: DataFrame,
     key: str,
     order: str,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Keep, per key, the row with the largest ``order`` among the table and ``rows``.
 
     Applying the same rows again, or older rows after newer ones, changes
     nothing, so replays after a failure are harmless.
     """
+    buckets = table_buckets(spark, table)
     touched = _touched_buckets(rows, key, buckets)
     if not touched:
         return

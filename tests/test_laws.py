@@ -199,3 +199,9 @@ def test_command_line_lists_and_runs(spark, sf0001, capsys):
     assert "units_by_product" in listed and "shop_raw" not in listed
     main(["kpi_summary", sf0001, "--rows", "1"])
     assert "total_products" in capsys.readouterr().out
+
+
+def test_bucket_count_is_kept_with_the_table(spark):
+    table = f"`{runs.new_database(spark, 'buckets')}`.`t`"
+    W.create_bucketed_table(spark, table, "users", buckets=8)
+    assert W.table_buckets(spark, table) == 8

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ..session import shared_dir
 from .json_arrays import explode_records
 
 FORMAT = "shopflow_urls"
@@ -85,9 +86,18 @@ def read_url_records(
     schema: T.StructType,
     timeout: float = TIMEOUT_SECONDS,
     urls_per_partition: int = 1,
+    fetch_once: bool = True,
 ) -> DataFrame:
-    """Records of JSON array responses: ``url``, ``src_index`` and the fields."""
+    """Records of JSON array responses: ``url``, ``src_index`` and the fields.
+
+    With ``fetch_once`` the bodies are fetched now and checkpointed into the
+    session's checkpoint folder, so later actions on the result read the
+    stored bodies instead of requesting every URL again.
+    """
     bodies = fetch_bodies(spark, urls, timeout, urls_per_partition)
+    if fetch_once:
+        shared_dir(spark)
+        bodies = bodies.checkpoint(eager=True)
     records = explode_records(bodies, "body", schema, "url", "url")
     fields = [f.name for f in schema.fields]
     return records.select("url", "src_index", *fields)

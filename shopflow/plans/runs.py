@@ -265,7 +265,7 @@ def merge_products_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier product run, then upsert the current run by id."""
     database = new_database(spark, "merge")
     table = f"`{database}`.`products`"
-    W.create_bucketed_table(spark, table, "products")
+    W.create_bucketed_table(spark, table, "products", W.suggested_buckets(shop_products(spark, data_dir)))
     merge_products(spark, table, earlier_clean_products(spark, data_dir))
     merge_products(spark, table, clean_products(shop_products(spark, data_dir), RUN_LOADED_AT))
     merged = W.read_merged(spark, table)
@@ -315,8 +315,9 @@ def merge_carts_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered carts batch by batch into a carts line-item table."""
     database = new_database(spark, "merge")
     table = f"`{database}`.`carts`"
-    W.create_bucketed_table(spark, table, "carts")
-    for batch in position_batches(shop_carts(spark, data_dir), BACKLOG_BATCHES):
+    carts = shop_carts(spark, data_dir)
+    W.create_bucketed_table(spark, table, "carts", W.suggested_buckets(carts))
+    for batch in position_batches(carts, BACKLOG_BATCHES):
         merge_carts_batch(spark, table, batch, RUN_LOADED_AT)
     return W.read_merged(spark, table)
 
@@ -325,8 +326,9 @@ def merge_users_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered users batch by batch into the users table."""
     database = new_database(spark, "merge")
     table = f"`{database}`.`users`"
-    W.create_bucketed_table(spark, table, "users")
-    for batch in position_batches(shop_users(spark, data_dir), BACKLOG_BATCHES):
+    users = shop_users(spark, data_dir)
+    W.create_bucketed_table(spark, table, "users", W.suggested_buckets(users))
+    for batch in position_batches(users, BACKLOG_BATCHES):
         merge_users_batch(spark, table, batch, RUN_LOADED_AT)
     return W.read_merged(spark, table)
 

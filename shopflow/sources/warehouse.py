@@ -116,6 +116,20 @@ def create_bucketed_table(
     )
 
 
+# Target size of one bucket of a merged table.
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def suggested_buckets(df: DataFrame, target_bytes: int = BUCKET_BYTES, least: int = 8) -> int:
+    """A bucket count for a merged table that will hold about ``df``'s data.
+
+    Uses Catalyst's size estimate of the plan (file sizes for scans, no data
+    is read), aiming at ``target_bytes`` per bucket.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(least, -(-size // target_bytes))
+
+
 def table_buckets(spark: SparkSession, table: str) -> int:
     """The bucket count a bucketed table was created with."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").collect()

@@ -54,6 +54,7 @@ def new_database(spark: SparkSession, label: str) -> str:
 
 
 def shop_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three delivered shop tables, by entity."""
     return {
         "products": shop_products(spark, data_dir),
         "carts": shop_carts(spark, data_dir),
@@ -62,6 +63,7 @@ def shop_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def snapshot_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three text snapshots of the earlier run, by entity."""
     return {e: read_table(spark, data_dir, t) for e, t in SNAPSHOT_TABLES.items()}
 
 
@@ -220,10 +222,12 @@ def _quarantine(spark: SparkSession, findings: DataFrame, label: str) -> DataFra
 
 
 def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken product rules per delivered row, written to a quarantine table."""
     return _quarantine(spark, Q.validate_products(shop_products(spark, data_dir)), "products")
 
 
 def validate_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken cart rules per delivered row, written to a quarantine table."""
     findings = Q.validate_carts(
         shop_carts(spark, data_dir), shop_products(spark, data_dir), shop_users(spark, data_dir)
     )
@@ -231,10 +235,12 @@ def validate_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken user rules per delivered row, written to a quarantine table."""
     return _quarantine(spark, Q.validate_users(shop_users(spark, data_dir)), "users")
 
 
 def duplicate_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids delivered more than once, with the position cleaning keeps."""
     return Q.duplicate_product_ids(shop_products(spark, data_dir))
 
 
@@ -248,6 +254,7 @@ def earlier_clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products added, removed, changed or unchanged between the earlier and current run."""
     current = clean_products(shop_products(spark, data_dir), RUN_LOADED_AT)
     return CH.product_changes(earlier_clean_products(spark, data_dir), current)
 
@@ -337,9 +344,11 @@ def merge_users_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-selling products with estimated units, from bounded summaries."""
     return SK.approx_units_by_product(cart_line_items(shop_carts(spark, data_dir), RUN_LOADED_AT))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per product category."""
     p, c, _ = _clean_three(spark, data_dir)
     return SK.approx_distinct_buyers(c, p)

@@ -164,6 +164,7 @@ def _rewrite_buckets(
         if may_empty
         else set(touched)
     )
+    # insertInto takes the overwrite mode from the session, not from write options.
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

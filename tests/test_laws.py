@@ -205,3 +205,21 @@ def test_bucket_count_is_kept_with_the_table(spark):
     table = f"`{runs.new_database(spark, 'buckets')}`.`t`"
     W.create_bucketed_table(spark, table, "users", buckets=8)
     assert W.table_buckets(spark, table) == 8
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    table = f"`{runs.new_database(spark, 'buckets')}`.`t`"
+    W.create_bucketed_table(spark, table, "users", buckets=64)
+    schema = S.warehouse_schema("users")
+
+    def rows(ids, email):
+        return spark.createDataFrame(
+            [(i, email, "u", "n", "c", "z", "p", RUN_LOADED_AT) for i in ids], schema
+        )
+
+    first = rows(range(1, 41), "old")
+    W.merge_by_key(spark, table, first, first.select("id"), "id", may_empty=False)
+    update = rows([7], "new")
+    W.merge_by_key(spark, table, update, update.select("id"), "id", may_empty=False)
+    out = {r.id: r.email for r in W.read_merged(spark, table).collect()}
+    assert len(out) == 40 and out[7] == "new" and out[8] == "old"

@@ -33,7 +33,10 @@ from ..operators.carts import cart_line_items
 from ..operators.decode import decode_nested
 from ..operators.products import clean_products
 from ..operators.users import clean_users
+from .. import schemas as S
 from ..sources import jdbc as J
+from ..sources.json_arrays import read_json_arrays
+from ..sources.urls import read_url_records
 from ..sources import snapshots as SN
 from ..sources import warehouse as W
 
@@ -76,6 +79,27 @@ def observed_counts(spark: SparkSession, counts: list[tuple], schema: str) -> Da
 
 # --- extract ------------------------------------------------------------------
 
+URL_SCHEMES = ("http://", "https://", "file://")
+
+
+def read_responses(spark: SparkSession, locations: list[str], entity: str) -> DataFrame:
+    """An entity's records from JSON array responses: files, folders or URLs.
+
+    URLs are fetched in parallel by the URL source; paths are read as files.
+    Either way each record keeps its origin (``src_file``) and its index in
+    that response (``src_index``), which together give delivery order.
+    """
+    schema = S.RAW_SCHEMAS[entity]
+    urls = [loc for loc in locations if loc.startswith(URL_SCHEMES)]
+    paths = [loc for loc in locations if not loc.startswith(URL_SCHEMES)]
+    parts = []
+    if paths:
+        parts.append(read_json_arrays(spark, paths, schema))
+    if urls:
+        parts.append(read_url_records(spark, urls, schema).withColumnRenamed("url", "src_file"))
+    fields = [f.name for f in schema.fields] + EXTRACT_POSITION
+    return union_all([p.select(*fields) for p in parts])
+
 
 def extract_stage(raw: dict[str, DataFrame], snapshot_dir: str) -> dict[str, int]:
     """Save each entity's raw records as a raw snapshot; rows saved per entity.

@@ -62,3 +62,15 @@ def test_carts_keep_nested_lists(spark, tmp_path):
     rows = {r.id: r for r in read_json_arrays(spark, [f], S.RAW_CARTS).collect()}
     assert rows[1].products == [] and rows[2].products is None
     assert [(p.productId, p.quantity) for p in rows[3].products] == [(5, 1.0), (5, 2.5)]
+
+
+def test_responses_from_files_and_urls_together(spark, tmp_path):
+    from shopflow.plans.etl import read_responses
+
+    # Made-up user records split over a file path and a file URL.
+    a = _write(tmp_path, "u1.json", json.dumps([{"id": 1, "email": "A@x"}, {"id": 2}]))
+    b = _write(tmp_path, "u2.json", json.dumps([{"id": 3, "name": {"firstname": "z", "lastname": None}}]))
+    df = read_responses(spark, [a, "file://" + b], "users")
+    rows = sorted((r.id, r.src_index, r.src_file.endswith(".json")) for r in df.collect())
+    assert rows == [(1, 0, True), (2, 1, True), (3, 0, True)]
+    assert df.columns[-2:] == ["src_file", "src_index"]

@@ -56,3 +56,17 @@ def test_rating_text(spark, folder):
         return (t[0], t[1], str(t[2]), str(t[3]))
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_encoded_cells_are_python_literals(spark, sf001):
+    from shopflow.functions.literals import encode_literal
+
+    users = jobs.shop_users(spark, sf001)
+    rows = users.select(
+        "address", "name", encode_literal("address").alias("a"), encode_literal("name").alias("n")
+    ).collect()
+    for r in rows:
+        want_a = None if r.address is None else r.address.asDict(recursive=True)
+        want_n = None if r.name is None else r.name.asDict()
+        assert _literal(r.a) == want_a
+        assert _literal(r.n) == want_n

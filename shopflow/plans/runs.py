@@ -323,7 +323,8 @@ def merge_carts_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     database = new_database(spark, "merge")
     table = f"`{database}`.`carts`"
     carts = shop_carts(spark, data_dir)
-    W.create_bucketed_table(spark, table, "carts", W.suggested_buckets(carts))
+    # Cart ids grow with delivery time, so id ranges keep a batch's rewrite local.
+    W.create_bucketed_table(spark, table, "carts", key_range=W.suggested_key_range(carts, "id"))
     for batch in position_batches(carts, BACKLOG_BATCHES):
         merge_carts_batch(spark, table, batch, RUN_LOADED_AT)
     return W.read_merged(spark, table)

@@ -8,10 +8,11 @@ Loads replace a table's whole content with ``INSERT OVERWRITE`` semantics,
 projected to the declared columns in their order, so a repeated or restarted
 load leaves the same table.
 
-Upserts (``merge_*``) keep the table partitioned by a hash bucket of its key.
-A batch rewrites only the buckets it touches: their current rows minus the
-keys in the batch, plus the batch's rows, written with dynamic partition
-overwrite. The new content is checkpointed into the session's checkpoint folder
+Upserts (``merge_*``) keep the table partitioned by a bucket of its key: a
+hash bucket, or a range of key values for keys that grow with delivery time
+(then a batch of mostly new keys touches only the newest buckets). A batch
+rewrites only the buckets it touches: their current rows minus the keys in the
+batch, plus the batch's rows, written with dynamic partition overwrite. The new content is checkpointed into the session's checkpoint folder
 first, which cuts the lineage to the table being replaced. Re-running a batch
 gives the same table.
 """
@@ -35,6 +36,9 @@ BUCKET = "_bucket"
 # Choose about one bucket per 256 MB of table; the count is stored with the table.
 DEFAULT_BUCKETS = 64
 BUCKETS_PROPERTY = "shopflow.key_buckets"
+RANGE_PROPERTY = "shopflow.key_range"
+# Above this many touched buckets, rows are picked by a join, not a listed filter.
+LISTED_BUCKETS = 10_000
 
 
 def table_name(database: str, entity: str) -> str:
@@ -95,24 +99,37 @@ def scan(spark: SparkSession, database: str, entity: str) -> DataFrame:
     return spark.table(table_name(database, entity))
 
 
-def bucket_of(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def bucket_of(col: str, rule: tuple[str, int]) -> F.Column:
+    """Bucket of a key: ``("hash", n)`` or ``("range", keys_per_bucket)``."""
+    kind, size = rule
+    if kind == "range":
+        return F.floor(F.col(col) / F.lit(size)).cast("long")
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(size)).cast("long")
 
 
 def create_bucketed_table(
-    spark: SparkSession, table: str, entity: str | T.StructType, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession,
+    table: str,
+    entity: str | T.StructType,
+    buckets: int = DEFAULT_BUCKETS,
+    key_range: int | None = None,
 ) -> None:
-    """Create a table (declared, or of a schema) partitioned by its key's hash bucket.
+    """Create a table (declared, or of a schema) partitioned by a bucket of its key.
 
-    The bucket count is kept as a table property, so every merge into the
-    table buckets keys the same way.
+    Keys go to ``buckets`` hash buckets, or, with ``key_range``, to buckets of
+    that many consecutive key values. The rule is kept as a table property,
+    so every merge into the table buckets keys the same way.
     """
     schema = S.warehouse_schema(entity) if isinstance(entity, str) else entity
     ddl = S.ddl(schema)
+    prop = (
+        f"'{RANGE_PROPERTY}' = '{int(key_range)}'"
+        if key_range
+        else f"'{BUCKETS_PROPERTY}' = '{int(buckets)}'"
+    )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{BUCKET}` int) "
-        f"USING parquet PARTITIONED BY (`{BUCKET}`) "
-        f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')"
+        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{BUCKET}` bigint) "
+        f"USING parquet PARTITIONED BY (`{BUCKET}`) TBLPROPERTIES ({prop})"
     )
 
 
@@ -130,16 +147,40 @@ def suggested_buckets(df: DataFrame, target_bytes: int = BUCKET_BYTES, least: in
     return max(least, -(-size // target_bytes))
 
 
-def table_buckets(spark: SparkSession, table: str) -> int:
-    """The bucket count a bucketed table was created with."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").collect()
+def _property(spark: SparkSession, table: str, key: str) -> int | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{key}')").collect()
     value = rows[0]["value"] if rows else None
-    return int(value) if value and value.isdigit() else DEFAULT_BUCKETS
+    return int(value) if value and value.isdigit() else None
 
 
-def _touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
-    """Bucket numbers a batch touches: at most ``buckets`` small integers."""
-    rows = keys.select(bucket_of(key, buckets).alias("b")).distinct().collect()
+def table_bucket_rule(spark: SparkSession, table: str) -> tuple[str, int]:
+    """The bucket rule a bucketed table was created with."""
+    width = _property(spark, table, RANGE_PROPERTY)
+    if width:
+        return ("range", width)
+    return ("hash", _property(spark, table, BUCKETS_PROPERTY) or DEFAULT_BUCKETS)
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """The hash bucket count of a bucketed table."""
+    return table_bucket_rule(spark, table)[1]
+
+
+def suggested_key_range(df: DataFrame, key: str, target_bytes: int = BUCKET_BYTES) -> int:
+    """Keys per range bucket so that a bucket holds about ``target_bytes`` of ``df``.
+
+    Takes the key's span (an aggregate the Parquet footers mostly answer) over
+    the suggested bucket count.
+    """
+    span = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return 1
+    return max(1, -(-(int(span["hi"]) - int(span["lo"]) + 1) // suggested_buckets(df, target_bytes, 1)))
+
+
+def _touched_buckets(keys: DataFrame, key: str, rule: tuple[str, int]) -> list[int]:
+    """Bucket numbers a batch touches (at most one per table partition)."""
+    rows = keys.select(bucket_of(key, rule).alias("b")).distinct().collect()
     return sorted(r["b"] for r in rows)
 
 
@@ -149,7 +190,7 @@ def _rewrite_buckets(
     merged: DataFrame,
     touched: list[int],
     key: str,
-    buckets: int,
+    rule: tuple[str, int],
     may_empty: bool = True,
 ) -> None:
     """Overwrite the touched buckets with ``merged``; emptied buckets are dropped.
@@ -158,7 +199,7 @@ def _rewrite_buckets(
     replaced key comes with a row), which saves the scan for emptied buckets.
     """
     columns = [c for c in spark.table(table).columns if c != BUCKET]
-    merged = merged.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
+    merged = merged.withColumn(BUCKET, bucket_of(key, rule)).checkpoint(eager=True)
     present = (
         {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
         if may_empty
@@ -177,7 +218,12 @@ def _rewrite_buckets(
 
 def _touched_rows(spark: SparkSession, table: str, touched: list[int]) -> DataFrame:
     df = spark.table(table)
-    return df.where(F.col(BUCKET).isin(touched)).select(*[c for c in df.columns if c != BUCKET])
+    if len(touched) <= LISTED_BUCKETS:
+        df = df.where(F.col(BUCKET).isin(touched))
+    else:
+        wanted = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} bigint")
+        df = df.join(wanted, BUCKET, "left_semi")
+    return df.select(*[c for c in df.columns if c != BUCKET])
 
 
 def merge_by_key(
@@ -195,14 +241,14 @@ def merge_by_key(
     Only the touched buckets are read and rewritten. Pass ``may_empty=False``
     when every replaced key has a row in ``rows``.
     """
-    buckets = table_buckets(spark, table)
-    touched = _touched_buckets(replaced_keys, key, buckets)
+    rule = table_bucket_rule(spark, table)
+    touched = _touched_buckets(replaced_keys, key, rule)
     if not touched:
         return
     current = _touched_rows(spark, table, touched)
     kept = current.join(replaced_keys.select(key).distinct(), key, "left_anti")
     merged = kept.unionByName(rows.select(*current.columns))
-    _rewrite_buckets(spark, table, merged, touched, key, buckets, may_empty)
+    _rewrite_buckets(spark, table, merged, touched, key, rule, may_empty)
 
 
 def merge_latest(
@@ -217,15 +263,15 @@ def merge_latest(
     Applying the same rows again, or older rows after newer ones, changes
     nothing, so replays after a failure are harmless.
     """
-    buckets = table_buckets(spark, table)
-    touched = _touched_buckets(rows, key, buckets)
+    rule = table_bucket_rule(spark, table)
+    touched = _touched_buckets(rows, key, rule)
     if not touched:
         return
     current = _touched_rows(spark, table, touched)
     both = current.unionByName(rows.select(*current.columns))
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     latest = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    _rewrite_buckets(spark, table, latest, touched, key, buckets, may_empty=False)
+    _rewrite_buckets(spark, table, latest, touched, key, rule, may_empty=False)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

@@ -223,3 +223,24 @@ def test_merge_rewrites_only_touched_buckets(spark):
     W.merge_by_key(spark, table, update, update.select("id"), "id", may_empty=False)
     out = {r.id: r.email for r in W.read_merged(spark, table).collect()}
     assert len(out) == 40 and out[7] == "new" and out[8] == "old"
+
+
+def test_range_buckets_keep_untouched_ranges(spark):
+    table = f"`{runs.new_database(spark, 'ranges')}`.`t`"
+    W.create_bucketed_table(spark, table, "users", key_range=10)
+    assert W.table_bucket_rule(spark, table) == ("range", 10)
+    schema = S.warehouse_schema("users")
+
+    def rows(ids, email):
+        return spark.createDataFrame(
+            [(i, email, "u", "n", "c", "z", "p", RUN_LOADED_AT) for i in ids], schema
+        )
+
+    first = rows(range(1, 41), "old")
+    W.merge_by_key(spark, table, first, first.select("id"), "id", may_empty=False)
+    update = rows([7, 45], "new")
+    W.merge_by_key(spark, table, update, update.select("id"), "id", may_empty=False)
+    out = {r.id: r.email for r in W.read_merged(spark, table).collect()}
+    assert len(out) == 41 and out[7] == "new" and out[45] == "new" and out[8] == "old"
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    assert parts == {f"_bucket={b}" for b in range(5)}

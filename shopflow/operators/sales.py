@@ -215,6 +215,28 @@ def revenue_by_category(line_items: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def revenue_by_day(line_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and exact revenue per UTC day of the cart time, over priced matched items.
+
+    Line items are first summed per (day, product), so the join with the
+    product prices sees one row per product and day; revenue is summed in
+    whole cents.
+    """
+    per_day = line_items.groupBy(utc_day("date").alias("day"), "product_id").agg(
+        F.sum("quantity").alias("units")
+    )
+    prices = products.select("id", cents("price").alias("cents")).where(F.col("cents").isNotNull())
+    return (
+        per_day.join(prices, per_day["product_id"] == prices["id"], "inner")
+        .groupBy("day")
+        .agg(
+            F.sum("units").alias("units"),
+            (F.sum(F.col("units") * F.col("cents")) / 100.0).alias("revenue"),
+        )
+        .orderBy("day")
+    )
+
+
 # Fetch delays (whole days from cart time to fetch time) grouped into bands.
 DELAY_BANDS = (
     ("before_cart_time", None, 0),

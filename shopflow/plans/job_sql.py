@@ -334,3 +334,14 @@ SELECT CASE WHEN days < 0 THEN 'before_cart_time' WHEN days < 4 THEN '0-3 days'
             WHEN days < 60 THEN '4-59 days' ELSE '60+ days' END AS band,
        count(*) AS carts, max(days) AS max_days
 FROM rows_once GROUP BY 1 ORDER BY 1"""
+
+REVENUE_BY_DAY = f"""
+WITH {CLEAN_PRODUCTS_CTE}, {LINE_ITEMS_CTE},
+per_day AS (
+    SELECT CAST(timezone('UTC', date) AS DATE) AS day, product_id, sum(quantity) AS units
+    FROM line_items GROUP BY 1, 2
+)
+SELECT d.day, CAST(sum(d.units) AS BIGINT) AS units,
+       CAST(sum(d.units * CAST(round_even(p.price * 100, 0) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue
+FROM per_day d JOIN clean_products p ON d.product_id = p.id
+WHERE p.price IS NOT NULL GROUP BY d.day ORDER BY d.day"""

@@ -276,3 +276,8 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered cart rows per band of days between cart time and fetch time."""
     return SA.fetch_delay_bands(shop_carts(spark, data_dir))
+
+
+def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and exact revenue of priced matched line items per UTC day."""
+    return SA.revenue_by_day(cart_line_items(spark, data_dir), clean_products(spark, data_dir))

@@ -49,6 +49,7 @@ CHECKED = {
     "repeated_products_in_cart": True,
     "revenue_by_category": True,
     "fetch_delay_bands": True,
+    "revenue_by_day": True,
 }
 
 

@@ -1,7 +1,7 @@
 """Cart records as a stream (Structured Streaming).
 
-Cart records arrive as files in a folder (any file format Spark streams; the
-jobs below use Parquet). Every query keeps its progress in a checkpoint folder,
+Cart records arrive as files in a folder: Parquet (``cart_stream``) or the
+API's JSON array responses (``response_stream``). Every query keeps its progress in a checkpoint folder,
 so a stopped query started again with the same checkpoint resumes where it
 left off: each arriving record is processed exactly once into the sink.
 
@@ -31,6 +31,7 @@ from ..functions.times import parse_utc_instant, utc_day
 from ..operators.carts import cart_line_items
 from ..operators.products import POSITION, keep_last
 from ..sources import warehouse as W
+from ..sources.json_arrays import explode_records
 
 # Files taken per micro-batch.
 FILES_PER_TRIGGER = 2
@@ -54,6 +55,27 @@ def cart_stream(
     )
 
 
+def response_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> DataFrame:
+    """Records of JSON array responses landing in ``source_dir``, as a stream.
+
+    Each arriving file is read whole and exploded with its origin and index,
+    exactly as the batch reader does (``sources.json_arrays``).
+    """
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(source_dir)
+        .select(F.col("_metadata.file_path").alias("_file"), "value")
+    )
+    return explode_records(files, "value", schema, "_file", "src_file")
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -25,7 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         _ensure_checkpoint_dir(spark, conf_dir)
         return conf_dir
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
@@ -36,9 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
 
 

@@ -143,7 +143,10 @@ def suggested_buckets(df: DataFrame, target_bytes: int = BUCKET_BYTES, least: in
     Uses Catalyst's size estimate of the plan (file sizes for scans, no data
     is read), aiming at ``target_bytes`` per bucket.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return max(least, DEFAULT_BUCKETS)
     return max(least, -(-size // target_bytes))
 
 

@@ -239,3 +239,16 @@ UNION ALL SELECT 'carts', CAST(coalesce(sum({_ITEMS_IN_TEXT}), 0) AS BIGINT) FRO
 UNION ALL SELECT 'users', count(*) FROM user_snapshot"""
 
 LOAD_WAREHOUSE = TRANSFORM_SNAPSHOT.replace("'products' AS entity", "'products' AS table_name")
+
+# Item lists of the earlier cart run hold only keys and numbers, so swapping
+# quotes gives JSON.
+DECODE_CART_ITEMS_TEXT = """
+WITH decoded AS (
+    SELECT src_pos, id,
+           from_json(replace(products, '''', '"'), '[{"productId": "BIGINT", "quantity": "DOUBLE"}]')
+               AS items
+    FROM cart_snapshot
+)
+SELECT src_pos, id AS cart_id, CAST(idx AS INTEGER) AS item_index, item.productId AS product_id,
+       item.quantity AS quantity
+FROM (SELECT src_pos, id, unnest(items) AS item, unnest(range(len(items))) AS idx FROM decoded)"""

@@ -24,13 +24,14 @@ CHECKED = [
     "merge_users_into_warehouse",
     "merge_carts_into_warehouse",
     "decode_rating_text",
+    "decode_cart_items_text",
     "merge_products_runs",
     "product_changes",
     "transform_snapshot",
     "load_warehouse",
 ]
 
-SPARK_JOB = {"decode_rating_text": "shopflow.plans.jobs"}
+SPARK_JOB = {"decode_rating_text": "shopflow.plans.jobs", "decode_cart_items_text": "shopflow.plans.jobs"}
 
 
 def _job(name):

@@ -31,7 +31,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -39,9 +39,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV snapshot with a declared schema (header names are checked)."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+) -> DataFrame:
+    """Read a CSV snapshot with a declared schema (header names are checked).
+
+    ``multi_line`` allows quoted values with line breaks, at the price of
+    reading each file in one task; pass False for snapshots known to hold
+    none, so large files split.
+    """
+    return (
+        spark.read.options(**READ_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .schema(schema)
+        .csv(path)
+    )
 
 
 def raw_text_schema(entity: str, extra: T.StructType | None = None) -> T.StructType:
@@ -73,10 +85,15 @@ def write_raw_snapshot(df: DataFrame, path: str, entity: str) -> None:
 
 
 def read_raw_snapshot(
-    spark: SparkSession, path: str, entity: str, extra: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    entity: str,
+    extra: T.StructType | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a raw snapshot with its declared schema and decode the nested cells."""
-    return decode_nested(read_csv(spark, path, raw_text_schema(entity, extra)), entity)
+    text = read_csv(spark, path, raw_text_schema(entity, extra), multi_line)
+    return decode_nested(text, entity)
 
 
 def write_clean_snapshot(df: DataFrame, path: str) -> None:
@@ -84,9 +101,11 @@ def write_clean_snapshot(df: DataFrame, path: str) -> None:
     write_csv(df, path)
 
 
-def read_clean_snapshot(spark: SparkSession, path: str, entity: str) -> DataFrame:
+def read_clean_snapshot(
+    spark: SparkSession, path: str, entity: str, multi_line: bool = True
+) -> DataFrame:
     """Read a clean snapshot with the entity's clean schema."""
-    return read_csv(spark, path, S.CLEAN_SCHEMAS[entity])
+    return read_csv(spark, path, S.CLEAN_SCHEMAS[entity], multi_line)
 
 
 def null_normalized(df: DataFrame) -> DataFrame:

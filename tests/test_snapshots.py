@@ -68,3 +68,12 @@ def test_snapshot_is_replaced(spark):
     SN.write_clean_snapshot(one.union(one), path)
     SN.write_clean_snapshot(one, path)
     assert SN.read_clean_snapshot(spark, path, "products").count() == 1
+
+
+def test_single_line_snapshots_read_without_multiline(spark):
+    rows = [(1, 2, dt.datetime(2024, 3, 2, 1, 2, 3), 3, 1, dt.datetime(2025, 1, 1))]
+    df = spark.createDataFrame(rows, S.CLEAN_CARTS)
+    path = _fresh("clean_carts")
+    SN.write_clean_snapshot(df, path)
+    back = SN.read_clean_snapshot(spark, path, "carts", multi_line=False)
+    assert back.collect() == df.collect()

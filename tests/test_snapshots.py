@@ -77,3 +77,10 @@ def test_single_line_snapshots_read_without_multiline(spark):
     SN.write_clean_snapshot(df, path)
     back = SN.read_clean_snapshot(spark, path, "carts", multi_line=False)
     assert back.collect() == df.collect()
+
+
+def test_roundtrip_report_counts_multiset_difference(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y"), (3, None)], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y"), (3, "")], "k int, v string")
+    r = SN.roundtrip_report("t", a, b).first()
+    assert (r.rows_written, r.rows_read, r.mismatched) == (4, 4, 2)

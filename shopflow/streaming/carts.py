@@ -153,22 +153,27 @@ TOTALS_SCHEMA = T.StructType(
 def daily_units(
     carts: DataFrame, sink_dir: str, checkpoint_dir: str, lateness: str = DAILY_LATENESS
 ) -> None:
-    """Line items and units per UTC day, each day written once it is closed.
+    """Carts (estimated), line items and units per UTC day, each written once closed.
 
     The watermark trails the latest cart time seen by ``lateness``; a day is
     closed when the watermark passes its end, and later records for it are
     dropped, as a windowed append aggregation does.
     """
     items = carts.select(
-        parse_utc_instant("date").alias("date"), F.explode("products").alias("item")
-    ).select("date", F.col("item.quantity").cast("long").alias("quantity"))
+        "id", parse_utc_instant("date").alias("date"), F.explode("products").alias("item")
+    ).select("id", "date", F.col("item.quantity").cast("long").alias("quantity"))
     days = (
         items.withWatermark("date", lateness)
         .groupBy(F.window("date", "1 day"))
-        .agg(F.count(F.lit(1)).alias("line_items"), F.sum("quantity").alias("units"))
+        .agg(
+            F.approx_count_distinct("id", 0.01).alias("carts"),
+            F.count(F.lit(1)).alias("line_items"),
+            F.sum("quantity").alias("units"),
+        )
         .select(
             utc_day(F.col("window.start")).alias("day"),
             F.col("window.start").alias("day_start"),
+            "carts",
             "line_items",
             "units",
         )

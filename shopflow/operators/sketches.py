@@ -8,9 +8,9 @@ merged one still underestimates every product by at most ``W / (k + 1)``,
 where ``W`` is the total weight. Negative quantities are summarised separately
 by their size, so the signed estimate errs by at most ``max(W+, W-) / (k + 1)``.
 
-``approx_distinct_buyers`` counts distinct users per category with
-HyperLogLog++ (``approx_count_distinct``), whose state per group is a few
-kilobytes whatever the number of users.
+``approx_distinct_buyers`` counts distinct users per category with mergeable
+HyperLogLog sketches built per product and unioned per category; a sketch is
+a few kilobytes at most, whatever the number of users.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ SUMMARY_COUNTERS = 2000
 # Products whose units reach this share of all units are reported; the
 # estimate error is far below the gap to the limits of 1% and 0.5%.
 REPORT_SHARE = 0.0075
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the HyperLogLog register count: 2^14 registers, about 0.8% relative
+# standard error, far inside a 5% tolerance.
+HLL_LG_K = 14
 
 _SUMMARY_SCHEMA = T.StructType(
     [
@@ -125,16 +126,22 @@ def approx_units_by_product(
 
 
 def approx_distinct_buyers(
-    line_items: DataFrame, products: DataFrame, rsd: float = DISTINCT_RSD
+    line_items: DataFrame, products: DataFrame, lg_k: int = HLL_LG_K
 ) -> DataFrame:
-    """Estimated distinct buyers per non-null clean category of matched items."""
-    cats = products.select("id", "category").where(F.col("category").isNotNull())
-    matched = line_items.select("product_id", "user_id").join(
-        cats, F.col("product_id") == F.col("id"), "inner"
+    """Estimated distinct buyers per non-null clean category of matched items.
+
+    Buyers are first sketched per product (HyperLogLog, combined map-side), so
+    the join with the product categories sees one sketch per product instead
+    of one row per line item; the sketches are then unioned per category.
+    """
+    sketches = line_items.groupBy("product_id").agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("sketch")
     )
+    cats = products.select("id", "category").where(F.col("category").isNotNull())
     return (
-        matched.groupBy("category")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("est_buyers"))
+        sketches.join(cats, sketches["product_id"] == cats["id"], "inner")
+        .groupBy("category")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_buyers"))
         .select("category", F.col("est_buyers").cast("long").alias("est_buyers"))
         .orderBy("category")
     )

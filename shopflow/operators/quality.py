@@ -19,6 +19,7 @@ from ..functions.numbers import nan_to_null, round_cents
 from ..functions.text import is_blank, strip_space
 from ..functions.times import parse_utc_instant
 from .products import POSITION
+from .sales import rows_with_missing_keys
 
 # Zip codes: five ASCII digits, optionally a hyphen and four more. Patterns end
 # in \z, since Java's $ also matches before a final line break.
@@ -107,17 +108,15 @@ def validate_carts(
     }
     row_rules = _broken_rules(rows, rules, position)
 
-    known_products = products.select(F.col("id").alias("productId")).distinct()
     item_ids = rows.select(position, "id", F.explode("products.productId").alias("productId"))
     unknown_product = (
-        item_ids.join(known_products, "productId", "left_anti")
+        rows_with_missing_keys(item_ids, "productId", products, "id")
         .select(position, "id")
         .distinct()
         .withColumn("rule", F.lit("unknown_product"))
     )
-    known_users = users.select(F.col("id").alias("userId")).distinct()
     unknown_user = (
-        rows.join(known_users, "userId", "left_anti")
+        rows_with_missing_keys(rows, "userId", users, "id")
         .select(position, "id")
         .distinct()
         .withColumn("rule", F.lit("unknown_user"))

@@ -126,10 +126,26 @@ def top_products_per_category(
     )
 
 
+def missing_keys(facts: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """Distinct values of ``facts[key]`` that ``known[known_key]`` lacks.
+
+    The fact side is reduced to its distinct keys (combined map-side) before
+    the anti-join, so the large side is never shuffled by a possibly hot key;
+    the result is small and can be broadcast by adaptive execution.
+    """
+    keys = facts.select(key).distinct()
+    return keys.join(known.select(F.col(known_key).alias(key)).distinct(), key, "left_anti")
+
+
+def rows_with_missing_keys(facts: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """Rows of ``facts`` whose ``key`` (null included) ``known`` lacks, as an anti-join gives."""
+    missing = missing_keys(facts, key, known, known_key).withColumnRenamed(key, "_missing")
+    return facts.join(missing, facts[key].eqNullSafe(missing["_missing"]), "left_semi")
+
+
 def orphan_cart_items(line_items: DataFrame, products: DataFrame) -> DataFrame:
     """Line items naming no delivered product id, per product id."""
-    known = products.select(F.col("id").alias("product_id"))
-    orphans = line_items.join(known, "product_id", "left_anti")
+    orphans = rows_with_missing_keys(line_items, "product_id", products, "id")
     return (
         _per_cart(orphans, F.col("product_id"))
         .groupBy(F.col("_key").alias("product_id"))
@@ -144,10 +160,8 @@ def orphan_cart_items(line_items: DataFrame, products: DataFrame) -> DataFrame:
 
 def unknown_cart_users(carts: DataFrame, users: DataFrame) -> DataFrame:
     """Cart owners with no user record: cart rows and distinct carts per owner."""
-    known = users.select(F.col("id").alias("userId"))
     per_cart = (
-        carts.select("userId", "id")
-        .join(known, "userId", "left_anti")
+        rows_with_missing_keys(carts.select("userId", "id"), "userId", users, "id")
         .groupBy("userId", "id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

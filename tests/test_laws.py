@@ -244,3 +244,13 @@ def test_range_buckets_keep_untouched_ranges(spark):
     assert len(out) == 41 and out[7] == "new" and out[45] == "new" and out[8] == "old"
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     assert parts == {f"_bucket={b}" for b in range(5)}
+
+
+def test_missing_key_rows_match_an_anti_join(spark):
+    from shopflow.operators.sales import rows_with_missing_keys
+
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (4, "d"), (4, "e")], "k long, v string")
+    known = spark.createDataFrame([(1,), (None,), (3,)], "id long")
+    got = sorted(r.v for r in rows_with_missing_keys(facts, "k", known, "id").collect())
+    want = sorted(r.v for r in facts.join(known.withColumnRenamed("id", "k"), "k", "left_anti").collect())
+    assert got == want == ["b", "c", "d", "e"]

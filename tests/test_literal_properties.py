@@ -47,3 +47,24 @@ def test_encoded_text_decodes_to_the_same_values(spark, records):
     got = [row.d for row in text.select(decode_literal("t", SCHEMA).alias("d")).collect()]
     for want, row in zip(records, got):
         assert row.asDict() == want
+
+
+PRICES = st.one_of(
+    st.floats(min_value=-1e7, max_value=1e7, allow_nan=False),
+    st.integers(min_value=-10**9, max_value=10**9).map(lambda c: c / 1000),
+    st.integers(min_value=-10**7, max_value=10**7).map(lambda c: c / 200),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(PRICES, min_size=1, max_size=300))
+def test_cents_and_labels_match_python(spark, prices):
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.numbers import currency_label, round_cents
+
+    df = spark.createDataFrame([(p,) for p in prices], "p double")
+    rows = df.select(round_cents("p").alias("c"), currency_label(F.col("p")).alias("l")).collect()
+    for p, row in zip(prices, rows):
+        assert row.c == round(p * 100) / 100
+        assert row.l == "$" + f"{p:.2f}"

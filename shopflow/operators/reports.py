@@ -28,20 +28,42 @@ def kpi_summary(products: DataFrame, line_items: DataFrame, users: DataFrame) ->
 
     ``total_orders`` counts line items, not carts: the dashboard calls line
     items orders and that figure is kept. The mean price skips missing prices
-    and is labelled as dollar text.
+    and is labelled as dollar text. Each table is aggregated on its own; the
+    partial results are stacked and folded into one row by one aggregation.
     """
-    p = products.agg(
-        F.count(F.lit(1)).alias("total_products"),
-        mean_from_cents(F.sum(cents("price")), F.count("price")).alias("avg_product_price"),
+
+    def metrics(df: DataFrame, **aggs) -> DataFrame:
+        row = df.agg(*[a.cast("long").alias(name) for name, a in aggs.items()])
+        return row.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in aggs])
+            ).alias("m")
+        ).select("m.metric", "m.value")
+
+    stacked = (
+        metrics(
+            products,
+            total_products=F.count(F.lit(1)),
+            cent_sum=F.sum(cents("price")),
+            priced=F.count("price"),
+        )
+        .unionByName(metrics(line_items, total_orders=F.count(F.lit(1))))
+        .unionByName(metrics(users, total_users=F.count(F.lit(1))))
+    )
+
+    def pick(name: str) -> F.Column:
+        return F.max(F.when(F.col("metric") == name, F.col("value")))
+
+    row = stacked.agg(
+        *[pick(n).alias(n) for n in ("total_products", "total_orders", "total_users", "cent_sum", "priced")]
     )
-    c = line_items.agg(F.count(F.lit(1)).alias("total_orders"))
-    u = users.agg(F.count(F.lit(1)).alias("total_users"))
-    return p.crossJoin(c).crossJoin(u).select(
+    mean = mean_from_cents(F.col("cent_sum"), F.col("priced"))
+    return row.select(
         "total_products",
         "total_orders",
         "total_users",
-        "avg_product_price",
-        currency_label("avg_product_price").alias("avg_product_price_label"),
+        mean.alias("avg_product_price"),
+        currency_label(mean).alias("avg_product_price_label"),
     )
 
 

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,9 +116,17 @@ def approx_units_by_product(
     est = summary.groupBy("product_id").agg(
         F.sum(F.col("sign") * F.col("counter")).alias("est_units")
     )
-    total = line_items.agg(F.sum("quantity").alias("total"))
+    # The exact total rides along as one extra row; the summary holds at most
+    # 2k products, so a window over all rows stays small.
+    total = line_items.agg(F.sum("quantity").alias("est_units")).select(
+        F.lit(None).cast("long").alias("product_id"), "est_units"
+    )
+    everything = Window.partitionBy()
+    with_total = est.unionByName(total).withColumn(
+        "total", F.max(F.when(F.col("product_id").isNull(), F.col("est_units"))).over(everything)
+    )
     return (
-        est.crossJoin(F.broadcast(total))
+        with_total.where(F.col("product_id").isNotNull())
         .where(F.col("est_units") >= F.col("total") * F.lit(share))
         .select("product_id", F.col("est_units").cast("long").alias("est_units"))
         .orderBy(F.desc("est_units"), "product_id")

@@ -129,24 +129,24 @@ def null_normalized(df: DataFrame) -> DataFrame:
 def roundtrip_report(entity: str, written: DataFrame, read: DataFrame) -> DataFrame:
     """One row: rows written, rows read and the size of their multiset difference.
 
-    Both sides are null-normalised and tagged +1 (written) and -1 (read); a
-    row's tags summed over the union give how many more times it was written
-    than read, so the difference is the sum of their absolute values. That is
-    one aggregation (combined map-side) instead of two set differences.
+    Both sides are null-normalised and tagged as written or read; grouping by
+    the whole row counts each distinct row on both sides, and the difference is
+    the sum over rows of how much the two counts differ. One aggregation,
+    combined map-side, instead of two set differences.
     """
     cols = written.columns
     a = null_normalized(written).withColumn("_side", F.lit(1))
     b = null_normalized(read.select(*cols)).withColumn("_side", F.lit(-1))
-    both = a.unionByName(b)
-    per_row = both.groupBy(*cols).agg(F.sum("_side").alias("_d"))
-    counts = both.agg(
-        F.count(F.when(F.col("_side") == 1, F.lit(1))).alias("rows_written"),
-        F.count(F.when(F.col("_side") == -1, F.lit(1))).alias("rows_read"),
-    )
-    mismatched = per_row.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("long").alias("m"))
-    return counts.crossJoin(mismatched).select(
-        F.lit(entity).alias("entity"),
-        "rows_written",
-        "rows_read",
-        F.col("m").alias("mismatched"),
+    per_row = (
+        a.unionByName(b)
+        .groupBy(*cols)
+        .agg(
+            F.count(F.when(F.col("_side") == 1, F.lit(1))).alias("_w"),
+            F.count(F.when(F.col("_side") == -1, F.lit(1))).alias("_r"),
+        )
     )
+    return per_row.agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("rows_written"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("rows_read"),
+        F.coalesce(F.sum(F.abs(F.col("_w") - F.col("_r"))), F.lit(0)).cast("long").alias("mismatched"),
+    ).select(F.lit(entity).alias("entity"), "rows_written", "rows_read", "mismatched")

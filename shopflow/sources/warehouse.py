@@ -33,7 +33,7 @@ WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexist
 
 BUCKET = "_bucket"
 # Hash buckets of a merged table; a batch rewrites only the buckets it touches.
-# Choose about one bucket per 256 MB of table; the count is stored with the table.
+# The count is stored with the table (see suggested_buckets for sizing).
 DEFAULT_BUCKETS = 64
 BUCKETS_PROPERTY = "shopflow.key_buckets"
 RANGE_PROPERTY = "shopflow.key_range"
@@ -133,21 +133,18 @@ def create_bucketed_table(
     )
 
 
-# Target size of one bucket of a merged table.
-BUCKET_BYTES = 256 * 1024 * 1024
+# Target number of rows in one bucket of a merged table.
+BUCKET_ROWS = 2_000_000
 
 
-def suggested_buckets(df: DataFrame, target_bytes: int = BUCKET_BYTES, least: int = 8) -> int:
-    """A bucket count for a merged table that will hold about ``df``'s data.
+def suggested_buckets(df: DataFrame, rows_per_bucket: int = BUCKET_ROWS, least: int = 8) -> int:
+    """A hash bucket count for a merged table that will hold about ``df``'s rows.
 
-    Uses Catalyst's size estimate of the plan (file sizes for scans, no data
-    is read), aiming at ``target_bytes`` per bucket.
+    Counting a Parquet source is answered from the file footers, so this reads
+    no data pages.
     """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return max(least, DEFAULT_BUCKETS)
-    return max(least, -(-size // target_bytes))
+    rows = df.count()
+    return max(least, -(-rows // rows_per_bucket))
 
 
 def _property(spark: SparkSession, table: str, key: str) -> int | None:
@@ -169,16 +166,15 @@ def table_buckets(spark: SparkSession, table: str) -> int:
     return table_bucket_rule(spark, table)[1]
 
 
-def suggested_key_range(df: DataFrame, key: str, target_bytes: int = BUCKET_BYTES) -> int:
-    """Keys per range bucket so that a bucket holds about ``target_bytes`` of ``df``.
-
-    Takes the key's span (an aggregate the Parquet footers mostly answer) over
-    the suggested bucket count.
-    """
-    span = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+def suggested_key_range(df: DataFrame, key: str, rows_per_bucket: int = BUCKET_ROWS) -> int:
+    """Keys per range bucket so that a bucket holds about ``rows_per_bucket`` rows of ``df``."""
+    span = df.agg(
+        F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")
+    ).first()
     if span is None or span["lo"] is None:
         return 1
-    return max(1, -(-(int(span["hi"]) - int(span["lo"]) + 1) // suggested_buckets(df, target_bytes, 1)))
+    buckets = max(1, -(-int(span["n"]) // rows_per_bucket))
+    return max(1, -(-(int(span["hi"]) - int(span["lo"]) + 1) // buckets))
 
 
 def _touched_buckets(keys: DataFrame, key: str, rule: tuple[str, int]) -> list[int]:

@@ -254,3 +254,16 @@ def test_missing_key_rows_match_an_anti_join(spark):
     got = sorted(r.v for r in rows_with_missing_keys(facts, "k", known, "id").collect())
     want = sorted(r.v for r in facts.join(known.withColumnRenamed("id", "k"), "k", "left_anti").collect())
     assert got == want == ["b", "c", "d", "e"]
+
+
+def test_latest_merge_ignores_replays_and_older_rows(spark, sf0001):
+    from shopflow.operators.carts import latest_cart_versions
+
+    carts = jobs.shop_carts(spark, sf0001)
+    table = f"`{runs.new_database(spark, 'latest')}`.`carts`"
+    W.create_bucketed_table(spark, table, carts.schema, buckets=8)
+    newer = carts.where("src_pos > 1000")
+    older = carts.where("src_pos <= 1000")
+    for part in (newer, older, newer, carts):
+        W.merge_latest(spark, table, latest_cart_versions(part), "id", "src_pos")
+    assert _multiset(W.read_merged(spark, table)) == _multiset(latest_cart_versions(carts))

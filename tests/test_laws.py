@@ -267,3 +267,33 @@ def test_latest_merge_ignores_replays_and_older_rows(spark, sf0001):
     for part in (newer, older, newer, carts):
         W.merge_latest(spark, table, latest_cart_versions(part), "id", "src_pos")
     assert _multiset(W.read_merged(spark, table)) == _multiset(latest_cart_versions(carts))
+
+
+def test_repeated_staged_load_and_one_load_time(spark, sf0001):
+    clean_dir = runs.new_work_dir(spark, "clean")
+    etl.transform_stage(runs.snapshot_raw(spark, sf0001), clean_dir, None, "src_pos")
+    clean = etl.read_clean_snapshots(spark, clean_dir)
+    stamps = set()
+    for df in clean.values():
+        stamps |= {r.loaded_at for r in df.select("loaded_at").distinct().collect()}
+    assert len(stamps) == 1
+    database = runs.new_database(spark, "staged")
+    first = etl.load_stage(spark, clean, database).collect()
+    tables = {e: _multiset(W.scan(spark, database, e)) for e in W.ENTITIES}
+    assert etl.load_stage(spark, clean, database).collect() == first
+    assert {e: _multiset(W.scan(spark, database, e)) for e in W.ENTITIES} == tables
+
+
+def test_restart_after_a_stop_gives_the_same_tables(spark, sf0001):
+    raw = runs.shop_raw(spark, sf0001)
+    clean_run = runs.new_database(spark, "once")
+    etl.direct_load(spark, raw, clean_run, RUN_LOADED_AT)
+    stopped = runs.new_database(spark, "stopped")
+    # A run stopped after the products table: only that table was replaced.
+    from shopflow.operators.products import clean_products
+
+    W.create_tables(spark, stopped)
+    W.replace_table(clean_products(raw["products"], RUN_LOADED_AT), stopped, "products")
+    etl.direct_load(spark, raw, stopped, RUN_LOADED_AT)
+    for entity in W.ENTITIES:
+        assert _multiset(W.scan(spark, stopped, entity)) == _multiset(W.scan(spark, clean_run, entity))

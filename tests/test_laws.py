@@ -107,7 +107,7 @@ def test_fail_mode_keeps_first_write(spark, sf0001):
     clean = jobs.clean_products(spark, sf0001)
     table = f"`{runs.new_database(spark, 'modes')}`.`p`"
     assert W.load_table(clean, table, "fail")
-    assert not W.load_table(clean.limit(3), table, "fail")
+    assert not W.load_table(clean.unionByName(clean), table, "fail")
     assert spark.table(table).count() == clean.count()
 
 

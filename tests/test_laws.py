@@ -297,3 +297,14 @@ def test_restart_after_a_stop_gives_the_same_tables(spark, sf0001):
     etl.direct_load(spark, raw, stopped, RUN_LOADED_AT)
     for entity in W.ENTITIES:
         assert _multiset(W.scan(spark, stopped, entity)) == _multiset(W.scan(spark, clean_run, entity))
+
+
+def test_hot_keys_are_reduced_before_shuffles(spark, sf0001):
+    # Line items are summed per product map-side before the join ...
+    plan = _plan(jobs.units_by_product(spark, sf0001))
+    assert "partial_sum" in plan
+    # ... and product dedup keeps one row per id in each partition before its shuffle.
+    plan = _plan(jobs.clean_products(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Distinct carts per user come from two hash aggregations, not an Expand.
+    assert "Expand" not in _plan(jobs.user_activity(spark, sf0001))

@@ -237,3 +237,12 @@ def test_rating_text_numbers(spark):
 
     out = [(r.rating_rate, r.rating_count) for r in decode_rating_text(df).collect()]
     assert out == [(4.5, 1), (3.0, None), (None, None)]
+
+
+def test_load_time_is_fixed_for_the_run(spark):
+    import time
+
+    df = P.clean_products(_products(spark, [(1, "t", 1.0, "d", "c", "i", None, 1)]))
+    first = df.first().loaded_at
+    time.sleep(0.01)
+    assert df.first().loaded_at == first

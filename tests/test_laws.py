@@ -308,3 +308,11 @@ def test_hot_keys_are_reduced_before_shuffles(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     # Distinct carts per user come from two hash aggregations, not an Expand.
     assert "Expand" not in _plan(jobs.user_activity(spark, sf0001))
+
+
+def test_command_line_saves_parquet(spark, sf0001, tmp_path):
+    from shopflow.__main__ import main
+
+    out = str(tmp_path / "units")
+    main(["units_by_product", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == jobs.units_by_product(spark, sf0001).count()

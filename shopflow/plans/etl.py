@@ -109,9 +109,11 @@ def extract_stage(raw: dict[str, DataFrame], snapshot_dir: str) -> dict[str, int
     """
     saved = {}
     for entity, df in raw.items():
+        # Raw fields then the position, the order the raw snapshot readers expect.
+        columns = [f.name for f in S.RAW_SCHEMAS[entity].fields] + EXTRACT_POSITION
         obs = Observation(f"extract_{entity}")
         SN.write_raw_snapshot(
-            df.observe(obs, F.count(F.lit(1)).alias("rows")),
+            df.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows")),
             os.path.join(snapshot_dir, f"raw_{entity}"),
             entity,
         )

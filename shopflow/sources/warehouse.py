@@ -12,9 +12,10 @@ Upserts (``merge_*``) keep the table partitioned by a bucket of its key: a
 hash bucket, or a range of key values for keys that grow with delivery time
 (then a batch of mostly new keys touches only the newest buckets). A batch
 rewrites only the buckets it touches: their current rows minus the keys in the
-batch, plus the batch's rows, written with dynamic partition overwrite. The new content is checkpointed into the session's checkpoint folder
-first, which cuts the lineage to the table being replaced. Re-running a batch
-gives the same table.
+batch, plus the batch's rows, written with dynamic partition overwrite. The
+new content is checkpointed into the session's checkpoint folder first, which
+cuts the lineage to the table being replaced. Re-running a batch gives the
+same table.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def create_tables(spark: SparkSession, database: str) -> None:
-    """Create the three declared warehouse tables if they do not exist."""
+    """Create the database and the three declared warehouse tables if absent."""
+    create_database(spark, database)
     for entity in ENTITIES:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table_name(database, entity)} "

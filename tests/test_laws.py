@@ -316,3 +316,16 @@ def test_command_line_saves_parquet(spark, sf0001, tmp_path):
     out = str(tmp_path / "units")
     main(["units_by_product", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == jobs.units_by_product(spark, sf0001).count()
+
+
+def test_staged_run_creates_its_database(spark, sf0001):
+    from shopflow.session import unique_name
+
+    database = unique_name("fresh")
+    raw = {
+        e: df.withColumn("src_file", F.lit("page-1")).withColumnRenamed("src_pos", "src_index")
+        for e, df in runs.shop_raw(spark, sf0001).items()
+    }
+    work = runs.new_work_dir(spark, "run")
+    counts = {r.table_name: r.rows for r in etl.staged_run(spark, raw, work, database).collect()}
+    assert counts["products"] == jobs.clean_products(spark, sf0001).count()

@@ -1,0 +1 @@
+"""Column -> Column helpers: text, numbers, times and Python-literal text."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transforms: cleaning steps, reports, analyses, checks and sketches."""

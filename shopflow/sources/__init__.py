@@ -1,0 +1 @@
+"""Readers and writers: JSON arrays, URL lists, text snapshots, warehouse tables, JDBC."""

@@ -246,3 +246,31 @@ def test_load_time_is_fixed_for_the_run(spark):
     first = df.first().loaded_at
     time.sleep(0.01)
     assert df.first().loaded_at == first
+
+
+def test_each_product_rule_is_reported(spark):
+    from shopflow.operators.quality import validate_products
+
+    rows = [
+        (1, "ok", 10.0, "d", "c", "i", (4.0, 1), 1),
+        (1, "ok", 10.0, "d", "c", "i", (4.0, 1), 2),
+        (2, " \t", 10.0, "d", None, "i", (4.0, 1), 3),
+        (3, "t", math.nan, "d", "c", "i", None, 4),
+        (4, "t", 999.004, "d", "c", "i", (5.5, 1), 5),
+        (5, "t", 1000.0, "d", "c", "i", (math.nan, 1), 6),
+        (6, "t", 0.004, "d", "c", "i", (-1.0, 1), 7),
+        (6, "t", 0.004, "d", "c", "i", (-1.0, 1), 7),
+    ]
+    found = {(r.src_pos, r.rule) for r in validate_products(_products(spark, rows)).collect()}
+    assert found == {
+        (2, "duplicate_id"),
+        (3, "missing_title"),
+        (3, "missing_category"),
+        (4, "missing_price"),
+        (4, "missing_rating"),
+        (5, "rating_out_of_range"),
+        (6, "price_out_of_range"),
+        (6, "missing_rating"),
+        (7, "price_out_of_range"),
+        (7, "rating_out_of_range"),
+    }

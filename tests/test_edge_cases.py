@@ -274,3 +274,33 @@ def test_each_product_rule_is_reported(spark):
         (7, "price_out_of_range"),
         (7, "rating_out_of_range"),
     }
+
+
+def test_each_user_rule_is_reported(spark):
+    from shopflow.operators.quality import validate_users
+
+    schema = _with_position(S.RAW_USERS)
+    good = ((None, None), "city", "st", 1, "12345")
+    rows = [
+        (good, 1, "a@b.c", "u", "p", ("a", "b"), "1", 0, 1),
+        (good, 1, "a@b.c", "u", "p", ("a", "b"), "1", 1, 2),
+        (((None, None), None, "st", 1, "1234"), 2, " ", "u", "p", ("a", None), "1", 0, 3),
+        (None, 3, "a@@b", "u", "p", None, "1", 0, 4),
+        (((None, None), "c", "st", 1, "12345-678"), 4, " x@y \\n", "u", "p", (None, "b"), "1", 0, 5),
+        (((None, None), "c", "st", 1, "12345-6789"), 5, "@y", "u", "p", ("a", "b"), "1", 0, 6),
+    ]
+    found = {(r.src_pos, r.rule) for r in validate_users(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {
+        (2, "duplicate_id"),
+        (3, "missing_email"),
+        (3, "missing_name"),
+        (3, "missing_city"),
+        (3, "bad_zipcode"),
+        (4, "bad_email"),
+        (4, "missing_name"),
+        (4, "missing_city"),
+        (4, "bad_zipcode"),
+        (5, "missing_name"),
+        (5, "bad_zipcode"),
+        (6, "bad_email"),
+    }

@@ -304,3 +304,35 @@ def test_each_user_rule_is_reported(spark):
         (5, "bad_zipcode"),
         (6, "bad_email"),
     }
+
+
+def test_each_cart_rule_is_reported(spark):
+    from shopflow.operators.quality import validate_carts
+
+    schema = T.StructType(
+        list(S.RAW_CARTS.fields)
+        + [T.StructField("fetched_at", T.TimestampType()), T.StructField("src_pos", T.LongType())]
+    )
+    fetched = dt.datetime(2024, 1, 5)
+    rows = [
+        (1, 10, "2024-01-01T00:00:00Z", [(5, 1.0)], 0, fetched, 1),
+        (2, 10, "2024-01-01T00:00:00Z", [], 0, fetched, 2),
+        (3, 10, "2024-01-01T00:00:00Z", None, 0, fetched, 3),
+        (4, 99, "2024-01-01T00:00:00Z", [(-1, 1.0)], 0, fetched, 4),
+        (5, 10, "2024-01-01T00:00:00Z", [(5, 2.5), (6, 0.0)], 0, fetched, 5),
+        (6, 10, "2024-01-06T00:00:00Z", [(5, 1.0), (5, 1.0)], 0, fetched, 6),
+        (6, 10, "2024-01-06T00:00:00Z", [(5, 1.0), (5, 1.0)], 0, fetched, 6),
+    ]
+    carts = spark.createDataFrame(rows, schema)
+    products = _products(spark, [(5, "t", 1.0, "d", "c", "i", None, 1), (6, "t", 1.0, "d", "c", "i", None, 2)])
+    users = spark.createDataFrame([(10,)], "id long")
+    found = {(r.src_pos, r.rule) for r in validate_carts(carts, products, users).collect()}
+    assert found == {
+        (2, "no_items"),
+        (3, "no_items"),
+        (4, "unknown_product"),
+        (4, "unknown_user"),
+        (5, "bad_quantity"),
+        (6, "duplicate_item"),
+        (6, "date_after_fetch"),
+    }

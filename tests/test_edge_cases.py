@@ -336,3 +336,24 @@ def test_each_cart_rule_is_reported(spark):
         (6, "duplicate_item"),
         (6, "date_after_fetch"),
     }
+
+
+def test_fetch_delay_band_edges(spark):
+    from shopflow.operators.sales import fetch_delay_bands
+
+    schema = T.StructType(
+        list(S.RAW_CARTS.fields)
+        + [T.StructField("fetched_at", T.TimestampType()), T.StructField("src_pos", T.LongType())]
+    )
+    day = dt.datetime(2024, 6, 1)
+    dates = {
+        1: "2024-06-01T00:00:01Z",  # a second after the fetch
+        2: "2024-06-01T00:00:00Z",  # same instant: 0 days
+        3: "2024-05-28T00:00:00Z",  # 4 days
+        4: "2024-05-29T00:00:01Z",  # just under 3 days
+        5: "2024-04-02T00:00:00Z",  # 60 days
+        6: "2024-04-02T00:00:01Z",  # just under 60 days
+    }
+    rows = [(i, 1, d, [], 0, day, i) for i, d in dates.items()]
+    got = {r.band: r.carts for r in fetch_delay_bands(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"before_cart_time": 1, "0-3 days": 2, "4-59 days": 2, "60+ days": 1}

@@ -357,3 +357,24 @@ def test_fetch_delay_band_edges(spark):
     rows = [(i, 1, d, [], 0, day, i) for i, d in dates.items()]
     got = {r.band: r.carts for r in fetch_delay_bands(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"before_cart_time": 1, "0-3 days": 2, "4-59 days": 2, "60+ days": 1}
+
+
+def test_top_products_ties_and_small_categories(spark):
+    from shopflow.operators.sales import top_products_per_category
+
+    prods = P.clean_products(
+        _products(
+            spark,
+            [(i, "t", 1.0, "d", "big" if i <= 5 else "small", "i", None, i) for i in range(1, 7)],
+        ),
+        L,
+    )
+    items = C.cart_line_items(
+        _carts(
+            spark,
+            [(1, 1, "2024-01-01T00:00:00Z", [(5, 3.0), (4, 3.0), (3, 3.0), (2, 1.0), (6, 1.0), (1, 9.0)], 0)],
+        ),
+        L,
+    )
+    out = [(r.category, r.rank, r.product_id, r.units) for r in top_products_per_category(items, prods).collect()]
+    assert out == [("big", 1, 1, 9), ("big", 2, 3, 3), ("big", 3, 4, 3), ("small", 1, 6, 1)]

@@ -378,3 +378,36 @@ def test_top_products_ties_and_small_categories(spark):
     )
     out = [(r.category, r.rank, r.product_id, r.units) for r in top_products_per_category(items, prods).collect()]
     assert out == [("big", 1, 1, 9), ("big", 2, 3, 3), ("big", 3, 4, 3), ("small", 1, 6, 1)]
+
+
+def test_units_by_city_uses_the_latest_city(spark):
+    from shopflow.operators.sales import units_by_city
+
+    schema = _with_position(S.RAW_USERS)
+
+    def addr(city):
+        return ((None, None), city, "st", 1, "12345")
+
+    users = spark.createDataFrame(
+        [
+            (addr("Oldtown"), 1, "e", "u", "p", None, "1", 0, 1),
+            (addr("Newtown"), 1, "e", "u", "p", None, "1", 1, 9),
+            (addr("NEWTOWN"), 2, "e", "u", "p", None, "1", 0, 2),
+            (addr(None), 3, "e", "u", "p", None, "1", 0, 3),
+        ],
+        schema,
+    )
+    items = C.cart_line_items(
+        _carts(
+            spark,
+            [
+                (1, 1, "2024-01-01T00:00:00Z", [(5, 2.0), (6, 1.0)], 0),
+                (2, 2, "2024-01-01T00:00:00Z", [(5, 4.0)], 0),
+                (3, 3, "2024-01-01T00:00:00Z", [(5, 1.0)], 0),
+                (4, 7, "2024-01-01T00:00:00Z", [(5, 1.0)], 0),
+            ],
+        ),
+        L,
+    )
+    out = [(r.city, r.buyers, r.units) for r in units_by_city(items, users).collect()]
+    assert out == [("NEWTOWN", 1, 4), ("Newtown", 1, 3)]

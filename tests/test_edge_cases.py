@@ -411,3 +411,32 @@ def test_units_by_city_uses_the_latest_city(spark):
     )
     out = [(r.city, r.buyers, r.units) for r in units_by_city(items, users).collect()]
     assert out == [("NEWTOWN", 1, 4), ("Newtown", 1, 3)]
+
+
+def test_product_changes_classification(spark):
+    from shopflow.operators.changes import product_changes
+
+    earlier = P.clean_products(
+        _products(
+            spark,
+            [
+                (1, "a", 1.0, "d", None, "i", None, 1),
+                (2, "b", 2.0, "d", "c", "i", None, 2),
+                (3, "c", None, "d", "c", "i", None, 3),
+            ],
+        ),
+        L,
+    )
+    current = P.clean_products(
+        _products(
+            spark,
+            [
+                (1, " a ", 1.0, "other", None, "i2", None, 1),
+                (2, "b", 2.5, "d", "c", "i", None, 2),
+                (4, "d", 4.0, "d", "c", "i", None, 3),
+            ],
+        ),
+        L,
+    )
+    out = [(r.id, r.change, r.old_price, r.new_price) for r in product_changes(earlier, current).collect()]
+    assert out == [(1, "same", 1.0, 1.0), (2, "changed", 2.0, 2.5), (3, "removed", None, None), (4, "added", None, 4.0)]

@@ -440,3 +440,21 @@ def test_product_changes_classification(spark):
     )
     out = [(r.id, r.change, r.old_price, r.new_price) for r in product_changes(earlier, current).collect()]
     assert out == [(1, "same", 1.0, 1.0), (2, "changed", 2.0, 2.5), (3, "removed", None, None), (4, "added", None, 4.0)]
+
+
+def test_cart_sizes_and_repeats_count_copies_once(spark):
+    from shopflow.operators.sales import cart_size_distribution, repeated_products_in_cart
+
+    schema = T.StructType(list(S.RAW_CARTS.fields) + [T.StructField("src_pos", T.LongType())])
+    rows = [
+        (1, 1, "2024-01-01T00:00:00Z", [(5, 1.0), (5, 2.5), (6, 1.0)], 0, 1),
+        (1, 1, "2024-01-01T00:00:00Z", [(5, 1.0), (5, 2.5), (6, 1.0)], 0, 1),
+        (2, 1, "2024-01-01T00:00:00Z", None, 0, 2),
+        (3, 1, "2024-01-01T00:00:00Z", [], 0, 3),
+        (4, 1, "2024-01-01T00:00:00Z", [(7, 1.0)], 0, 4),
+    ]
+    carts = spark.createDataFrame(rows, schema)
+    sizes = [(r.items, r.carts) for r in cart_size_distribution(carts).collect()]
+    assert sizes == [(0, 2), (1, 1), (3, 1)]
+    repeats = [tuple(r) for r in repeated_products_in_cart(carts).collect()]
+    assert repeats == [(1, 1, 5, 2, 3.5)]

@@ -458,3 +458,15 @@ def test_cart_sizes_and_repeats_count_copies_once(spark):
     assert sizes == [(0, 2), (1, 1), (3, 1)]
     repeats = [tuple(r) for r in repeated_products_in_cart(carts).collect()]
     assert repeats == [(1, 1, 5, 2, 3.5)]
+
+
+def test_high_rated_share_counts_missing_ratings_as_not_high(spark):
+    rows = [
+        (1, "t", 1.0, "d", "a", "i", (4.0, 1), 1),
+        (2, "t", 1.0, "d", "a", "i", None, 2),
+        (3, "t", 1.0, "d", "a", "i", (math.nan, 1), 3),
+        (4, "t", 1.0, "d", "b", "i", (4.5, 1), 4),
+        (5, "t", 1.0, "d", None, "i", (5.0, 1), 5),
+    ]
+    out = [tuple(r) for r in R.high_rated_share_by_category(P.clean_products(_products(spark, rows), L)).collect()]
+    assert out == [("a", 3, 1, 1 / 3), ("b", 1, 1, 1.0)]

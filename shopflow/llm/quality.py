@@ -34,7 +34,7 @@ MAX_DUPLICATE_LINE_PERCENT = 40
 #: Mean word lengths of running text.
 MEAN_WORD_LENGTH = (2, 16)
 #: Texts on which the rules are timed. Only their order depends on it.
-SAMPLE_TEXTS = 1_000
+SAMPLE_TEXTS = 400
 #: Columns that ``measure`` adds.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -178,20 +178,18 @@ STANDARD_RULES = [
 def order_rules(docs: DataFrame, rules: list[Rule], text: str = "text") -> list[Rule]:
     """The rules by rejections per second on a sample of the texts, best first.
 
-    The sample is the first ``SAMPLE_TEXTS`` rows that Spark finds; on an empty
-    table the rules keep their order.
+    The sample is the first ``SAMPLE_TEXTS`` texts that Spark finds, so that only a
+    few partitions are read; on an empty table the rules keep their order.
     """
-    sample = docs.select(F.col(text).alias("text")).limit(SAMPLE_TEXTS).persist()
-    try:
-        if sample.count() == 0:
-            return rules
-        worth = {}
-        for rule in rules:
-            began = time.monotonic()
-            rejected = sample.agg(F.count_if(_over_text(F.col("text"), rule.rejects))).first()[0]
-            worth[rule.name] = rejected / max(time.monotonic() - began, 1e-6)
-    finally:
-        sample.unpersist()
+    texts = docs.select(F.col(text).cast("string").alias("text")).take(SAMPLE_TEXTS)
+    if not texts:
+        return rules
+    sample = docs.sparkSession.createDataFrame(texts, "text string")
+    worth = {}
+    for rule in rules:
+        began = time.monotonic()
+        rejected = sample.agg(F.count_if(_over_text(F.col("text"), rule.rejects))).first()[0]
+        worth[rule.name] = rejected / max(time.monotonic() - began, 1e-6)
     return sorted(rules, key=lambda rule: (-worth[rule.name], rule.name))
 
 

@@ -26,8 +26,14 @@ from pyspark.sql import functions as F
 
 #: How a text is cut into pieces, each encoded alone.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, pairs and transducer steps remembered per Python worker before starting afresh.
-MEMORY = 500_000
+#: Words, and pairs of tokens, remembered per Python worker before starting afresh.
+MEMORY = 250_000
+#: Transducer steps kept per Python worker before starting afresh.
+KEPT_STEPS = 60_000
+#: Bytes up to which the rest of a new piece may be read without building states.
+SHORT_PIECE = 64
+#: Marks that often follow a word and are pieces of their own there.
+MARKS = frozenset(".,;:!?")
 #: Tokens decoded at a time.
 CHUNK = 8_192
 
@@ -50,37 +56,39 @@ class State:
 
     def __init__(self, readings: tuple, final: tuple[int, ...]):
         self.readings, self.final = readings, final
-        self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
+        self.steps: dict[int, tuple[State, tuple[int, ...]] | None] = {}
 
 
 class Words(dict):
-    """Packed ids of text parts that were encoded before, up to ``MEMORY`` of them."""
+    """Packed ids of words after a fixed start, remembered for up to ``MEMORY`` words."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], start: str = ""):
         super().__init__()
-        self.encode = encode
-
-    def __missing__(self, part: str) -> bytes:
+        self.encode, self.start = encode, start
+        self.marks = {mark: encode(mark) for mark in MARKS}
+
+    def __missing__(self, word: str) -> bytes:
+        mark = self.marks.get(word[-1:])
+        if mark and word[:-1].isalpha():
+            # Letters and the mark after them are separate pieces.
+            return self[word[:-1]] + mark
         if len(self) >= MEMORY:
             self.clear()
-        ids = self[part] = self.encode(part)
+        ids = self[word] = self.encode(self.start + word)
         return ids
 
 
-class Codec:
-    """Encoder and decoder for one rank file."""
+class Encoder:
+    """Text to token ids for one rank file."""
 
     def __init__(self, ranks: bytes):
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = read_tokens(ranks)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(PIECES).findall
         self.space_run = regex.compile(r"\s\x20").search
-        self.words = Words(self._encode_pieces)
-        self.spaced_words = Words(lambda word: self._encode_pieces(" " + word))
         self.joins: dict[int, tuple[int, ...]] = {}
         self.fits: dict[int, bool] = {}
-        # A trie of the tokens: the node after a node and a byte, and each node's token.
+        # A trie of the tokens: the node after a node and a byte, each node's token, and whether longer ones follow.
         self.children: dict[int, int] = {}
         self.token_at, self.inner = [-1], [True]
         for token, rank in self.ranks.items():
@@ -95,6 +103,7 @@ class Codec:
                 node = after
             self.token_at[node] = rank
         self._restart()
+        self.words, self.spaced_words = Words(self._encode_pieces), Words(self._encode_pieces, " ")
 
     def _restart(self) -> None:
         self.states: dict[tuple, State] = {}
@@ -141,6 +150,16 @@ class Codec:
             else:
                 return True
 
+    def fit(self, before: int, token: int) -> bool:
+        """``follows``, remembered."""
+        pair = (before + 1) << 32 | token
+        fits = self.fits.get(pair)
+        if fits is None:
+            if len(self.fits) >= MEMORY:
+                self.fits.clear()
+            fits = self.fits[pair] = self.follows(before, token)
+        return fits
+
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         readings, closed = [], None
         for node, before, waiting in state.readings:
@@ -148,15 +167,8 @@ class Codec:
             if node is None:
                 continue
             token = self.token_at[node]
-            if closed is None and token >= 0:
-                pair = (before + 1) << 32 | token
-                fits = self.fits.get(pair)
-                if fits is None:
-                    if len(self.fits) >= MEMORY:
-                        self.fits.clear()
-                    fits = self.fits[pair] = self.follows(before, token)
-                if fits:
-                    closed = (0, token, (*waiting, token))
+            if closed is None and token >= 0 and self.fit(before, token):
+                closed = (0, token, (*waiting, token))
             if self.inner[node]:
                 readings.append((node, before, waiting))
         readings.append(closed)
@@ -180,16 +192,55 @@ class Codec:
         step = state.steps[byte] = (target, agreed)
         return step
 
+    def _finish(self, state: State, rest: bytes) -> list[int]:
+        """Tokens from a state to the end of a short piece, without building states.
+
+        The tokens of a reading are a chain from its last token back.
+        """
+        children, token_at, inner, known = self.children, self.token_at, self.inner, self.fits
+        live = []
+        for node, before, waiting in state.readings:
+            chain = None
+            for token in waiting:
+                chain = (token, chain)
+            live.append((node, before, chain))
+        for byte in rest:
+            readings, closed = [], None
+            for node, before, chain in live:
+                node = children.get(node << 8 | byte)
+                if node is None:
+                    continue
+                if closed is None and (token := token_at[node]) >= 0:
+                    fits = known.get((before + 1) << 32 | token)
+                    if fits or fits is None and self.fit(before, token):
+                        closed = (0, token, (token, chain))
+                if inner[node]:
+                    readings.append((node, before, chain))
+            readings.append(closed)
+            live = readings
+        ids, chain = [], live[-1][2]
+        while chain:
+            ids.append(chain[0])
+            chain = chain[1]
+        ids.reverse()
+        return ids
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if self.step_count > MEMORY:
+        if self.step_count > KEPT_STEPS:
             self._restart()
-        state, ids = self.start, []
-        for byte in piece:
-            step = state.steps.get(byte) or self._step(state, byte)
+        state, ids, short = self.start, [], len(piece) <= SHORT_PIECE
+        for k, byte in enumerate(piece):
+            step = state.steps.get(byte)
+            if step is None:
+                if short and byte not in state.steps:
+                    # Most new words occur once: a step is built when it is needed again.
+                    state.steps[byte] = None
+                    return ids + self._finish(state, piece[k:])
+                step = self._step(state, byte)
             state = step[0]
             if step[1]:
                 ids += step[1]
@@ -213,23 +264,35 @@ class Codec:
         first, *rest = text.split(" ")
         return self.words[first] + b"".join(map(self.spaced_words.__getitem__, rest))
 
-    def decode(self, ids: bytes) -> Iterator[str]:
-        """The text of packed ids, chunk by chunk.
 
-        A character whose bytes lie in two chunks is held back until it is
-        complete; bytes that form no character become U+FFFD.
-        """
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        numbers = np.frombuffer(ids, "<u4")
-        for at in range(0, len(numbers), CHUNK):
-            yield machine.decode(b"".join(map(self.tokens.__getitem__, numbers[at : at + CHUNK].tolist())))
-        yield machine.decode(b"", final=True)
+def read_tokens(ranks: bytes) -> dict[bytes, int]:
+    """The id of each token of a rank file."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
 
+def decode_chunks(tokens: dict[int, bytes], ids: bytes) -> Iterator[str]:
+    """The text of packed ids, chunk by chunk.
 
-@lru_cache(maxsize=2)
-def _codec(ranks: bytes) -> Codec:
-    """One codec per Python worker, shared by its tasks."""
-    return Codec(ranks)
+    A character whose bytes lie in two chunks is held back until it is
+    complete; bytes that form no character become U+FFFD.
+    """
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    numbers = np.frombuffer(ids, "<u4")
+    for at in range(0, len(numbers), CHUNK):
+        yield machine.decode(b"".join(map(tokens.__getitem__, numbers[at : at + CHUNK].tolist())))
+    yield machine.decode(b"", final=True)
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    """One encoder per Python worker, shared by its tasks."""
+    return Encoder(ranks)
+
+
+@lru_cache(maxsize=1)
+def _tokens(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_tokens(ranks).items()}
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "ids") -> DataFrame:
@@ -240,8 +303,8 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "ids")
     """
 
     def run(texts: pd.Series) -> pd.Series:
-        codec = _codec(ranks)
-        return texts.map(lambda t: codec.encode(t or ""))
+        encoder = _encoder(ranks)
+        return texts.map(lambda t: encoder.encode(t or ""))
 
     return docs.withColumn(into, F.pandas_udf(run, "binary")(F.coalesce(F.col(text).cast("string"), F.lit(""))))
 
@@ -250,7 +313,23 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded
     """Add the text of packed token ids; null ids give an empty text."""
 
     def run(values: pd.Series) -> pd.Series:
-        codec = _codec(ranks)
-        return values.map(lambda x: "".join(codec.decode(x or b"")))
+        tokens = _tokens(ranks)
+        return values.map(lambda x: "".join(decode_chunks(tokens, x or b"")))
 
     return docs.withColumn(into, F.pandas_udf(run, "string")(F.coalesce(F.col(ids), F.lit(b""))))
+
+
+def roundtrip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """Add ``ids`` and the text ``decoded`` from them, in one pass through Python."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        encoder, tokens = _encoder(ranks), _tokens(ranks)
+        ids = [encoder.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": ["".join(decode_chunks(tokens, x)) for x in ids]})
+
+    return (
+        docs.withColumn("_both", run(F.coalesce(F.col(text).cast("string"), F.lit(""))))
+        .withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")})
+        .drop("_both")
+    )

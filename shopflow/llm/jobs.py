@@ -89,8 +89,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again; counts and digests of both."""
     ranks = byte_pairs.read_ranks(spark)
-    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_pairs.decode(encoded.drop("text"), ranks).select(
+    return byte_pairs.roundtrip(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -76,7 +76,11 @@ def _string_token_to_json(token: Column) -> Column:
 
 
 def python_literal_to_json(col: Column | str) -> Column:
-    """JSON text of a Python-literal text column (null stays null)."""
+    """JSON text of a Python-literal text column (null stays null).
+
+    Tokens stay apart, so that neighbours such as ``1 7`` do not become one number.
+    Blank text and JSON's own bare words, which are no Python literals, fail the job.
+    """
     c = F.col(col) if isinstance(col, str) else col
     tokens = F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)
 
@@ -90,12 +94,31 @@ def python_literal_to_json(col: Column | str) -> Column:
             word = F.when(cond, F.lit(js)) if word is None else word.when(cond, F.lit(js))
         return F.when(is_string, _string_token_to_json(tok)).otherwise(word.otherwise(tok))
 
-    return F.array_join(F.transform(tokens, convert), "")
+    foreign = [F.lit(word) for word in JSON_TO_PYTHON_WORDS]
+    is_literal = (F.size(tokens) > 0) & ~F.arrays_overlap(tokens, F.array(*foreign))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(
+        is_literal, F.array_join(F.transform(tokens, convert), " ")
+    ).otherwise(F.raise_error(F.lit("text is not a Python literal")).cast("string"))
 
 
 def decode_literal(col: Column | str, schema: T.DataType) -> Column:
-    """Decode Python-literal text into ``schema``; malformed text fails the job."""
-    return F.from_json(python_literal_to_json(col), schema, {"mode": "FAILFAST"})
+    """Decode Python-literal text into ``schema``; malformed text fails the job.
+
+    The parser would ignore text after the first value, so the value is parsed as
+    the first of two list elements.
+    """
+    pair = F.from_json(
+        F.concat(F.lit("["), python_literal_to_json(col), F.lit(",null]")), T.ArrayType(schema), {"mode": "FAILFAST"}
+    )
+    return F.get(
+        F.transform(
+            F.array(pair),
+            lambda values: F.when(F.coalesce(F.size(values), F.lit(2)) == 2, F.get(values, F.lit(0))).otherwise(
+                F.raise_error(F.lit("text is more than one Python literal")).cast(schema)
+            ),
+        ),
+        F.lit(0),
+    )
 
 
 def json_to_python_literal(col: Column | str) -> Column:

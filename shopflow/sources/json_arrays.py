@@ -18,12 +18,22 @@ def parse_json_array(body: Column, schema: T.StructType, what: str = "response")
     """Array of ``schema`` structs from JSON array text; other text fails the job.
 
     ``from_json`` would wrap a lone object into a one-element array, so the
-    text must start with ``[``. Elements that are not objects, and values of the
-    wrong type, fail the job (FAILFAST).
+    text must start with ``[``. It would also ignore text after the array, so the
+    text is parsed as the first of two arrays, where anything else in between is an
+    error. Null elements, elements that are not objects, and malformed text fail the
+    job too.
     """
-    is_array = F.ltrim(body).startswith("[")
-    parsed = F.from_json(body, T.ArrayType(schema), {"mode": "FAILFAST"})
-    return F.when(is_array, parsed).otherwise(
+    pair = F.from_json(
+        F.concat(F.lit("["), body, F.lit(",[]]")), T.ArrayType(T.ArrayType(schema)), {"mode": "FAILFAST"}
+    )
+
+    def checked(arrays: Column) -> Column:
+        whole = (F.size(arrays) == 2) & ~F.exists(F.get(arrays, F.lit(0)), lambda record: record.isNull())
+        return F.when(whole, F.get(arrays, F.lit(0))).otherwise(
+            F.raise_error(F.lit(f"{what} is not one JSON array of objects")).cast(T.ArrayType(schema))
+        )
+
+    return F.when(F.ltrim(body).startswith("["), F.get(F.transform(F.array(pair), checked), F.lit(0))).otherwise(
         F.raise_error(F.lit(f"{what} is not a JSON array")).cast(T.ArrayType(schema))
     )
 

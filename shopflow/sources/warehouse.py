@@ -38,8 +38,6 @@ BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 BUCKETS_PROPERTY = "shopflow.key_buckets"
 RANGE_PROPERTY = "shopflow.key_range"
-# Above this many touched buckets, rows are picked by a join, not a listed filter.
-LISTED_BUCKETS = 10_000
 
 
 def table_name(database: str, entity: str) -> str:
@@ -200,7 +198,8 @@ def _rewrite_buckets(
     replaced key comes with a row), which saves the scan for emptied buckets.
     """
     columns = [c for c in spark.table(table).columns if c != BUCKET]
-    merged = merged.withColumn(BUCKET, bucket_of(key, rule)).checkpoint(eager=True)
+    # Rows of one bucket come together, so that each bucket is written in few files.
+    merged = merged.withColumn(BUCKET, bucket_of(key, rule)).hint("rebalance", BUCKET).checkpoint(eager=True)
     present = (
         {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
         if may_empty
@@ -218,12 +217,7 @@ def _rewrite_buckets(
 
 
 def _touched_rows(spark: SparkSession, table: str, touched: list[int]) -> DataFrame:
-    df = spark.table(table)
-    if len(touched) <= LISTED_BUCKETS:
-        df = df.where(F.col(BUCKET).isin(touched))
-    else:
-        wanted = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} bigint")
-        df = df.join(wanted, BUCKET, "left_semi")
+    df = spark.table(table).where(F.col(BUCKET).isin(touched))
     return df.select(*[c for c in df.columns if c != BUCKET])
 
 

@@ -20,9 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: How a text is cut into pieces, each encoded alone.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +38,8 @@ SHORT_PIECE = 64
 MARKS = frozenset(".,;:!?")
 #: Tokens decoded at a time.
 CHUNK = 8_192
+#: Rows whose ids and decoded texts a Python worker holds at a time.
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> bytes:
@@ -84,6 +88,7 @@ class Encoder:
     def __init__(self, ranks: bytes):
         self.ranks = read_tokens(ranks)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.longest = max(map(len, self.ranks))
         self.split = regex.compile(PIECES).findall
         self.space_run = regex.compile(r"\s\x20").search
         self.joins: dict[int, tuple[int, ...]] = {}
@@ -192,37 +197,31 @@ class Encoder:
         step = state.steps[byte] = (target, agreed)
         return step
 
-    def _finish(self, state: State, rest: bytes) -> list[int]:
-        """Tokens from a state to the end of a short piece, without building states.
+    def _finish(self, piece: bytes, ids: list[int]) -> list[int]:
+        """All tokens of a short piece whose first ones are ``ids``, without building states.
 
-        The tokens of a reading are a chain from its last token back.
+        The longest token that fits is tried first. Only one sequence of fitting
+        tokens leads to a position, so a position without a way on is never tried again.
         """
-        children, token_at, inner, known = self.children, self.token_at, self.inner, self.fits
-        live = []
-        for node, before, waiting in state.readings:
-            chain = None
-            for token in waiting:
-                chain = (token, chain)
-            live.append((node, before, chain))
-        for byte in rest:
-            readings, closed = [], None
-            for node, before, chain in live:
-                node = children.get(node << 8 | byte)
-                if node is None:
-                    continue
-                if closed is None and (token := token_at[node]) >= 0:
+        ranks, known, size, before = self.ranks, self.fits, len(piece), ids[-1] if ids else -1
+        at, dead = sum(len(self.tokens[token]) for token in ids), set()
+        end = min(size, at + self.longest)
+        while at < size:
+            while end > at:
+                token = ranks.get(piece[at:end])
+                if token is not None and end not in dead:
                     fits = known.get((before + 1) << 32 | token)
                     if fits or fits is None and self.fit(before, token):
-                        closed = (0, token, (token, chain))
-                if inner[node]:
-                    readings.append((node, before, chain))
-            readings.append(closed)
-            live = readings
-        ids, chain = [], live[-1][2]
-        while chain:
-            ids.append(chain[0])
-            chain = chain[1]
-        ids.reverse()
+                        break
+                end -= 1
+            if end > at:
+                ids.append(token)
+                at, before, end = end, token, min(size, end + self.longest)
+            else:
+                dead.add(at)
+                end = at - 1
+                at -= len(self.tokens[ids.pop()])
+                before = ids[-1] if ids else -1
         return ids
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -233,13 +232,13 @@ class Encoder:
         if self.step_count > KEPT_STEPS:
             self._restart()
         state, ids, short = self.start, [], len(piece) <= SHORT_PIECE
-        for k, byte in enumerate(piece):
+        for byte in piece:
             step = state.steps.get(byte)
             if step is None:
                 if short and byte not in state.steps:
                     # Most new words occur once: a step is built when it is needed again.
                     state.steps[byte] = None
-                    return ids + self._finish(state, piece[k:])
+                    return self._finish(piece, ids)
                 step = self._step(state, byte)
             state = step[0]
             if step[1]:
@@ -320,16 +319,22 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded
 
 
 def roundtrip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """Add ``ids`` and the text ``decoded`` from them, in one pass through Python."""
+    """Add ``ids`` and the text ``decoded`` from them, in one pass through Python.
+
+    Rows go back to Spark in groups of ``ROWS_AT_ONCE``, so a worker never holds the
+    results of a whole partition. Columns named ``ids`` or ``decoded`` are replaced.
+    """
+    docs = docs.drop("ids", "decoded").withColumn(text, F.col(text).cast("string"))
+    schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
-    @F.pandas_udf("ids binary, decoded string")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = _encoder(ranks), _tokens(ranks)
-        ids = [encoder.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": ["".join(decode_chunks(tokens, x)) for x in ids]})
-
-    return (
-        docs.withColumn("_both", run(F.coalesce(F.col(text).cast("string"), F.lit(""))))
-        .withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")})
-        .drop("_both")
-    )
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = [encoder.encode(t or "") for t in rows.column(text).to_pylist()]
+                decoded = ["".join(decode_chunks(tokens, x)) for x in ids]
+                columns = [*rows.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "ids", "decoded"])
+
+    return docs.mapInArrow(run, schema)

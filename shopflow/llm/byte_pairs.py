@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 #: How a text is cut into pieces, each encoded alone.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, and pairs of tokens, remembered per Python worker before starting afresh.
-MEMORY = 250_000
+MEMORY = 800_000
 #: Transducer steps kept per Python worker before starting afresh.
-KEPT_STEPS = 60_000
+KEPT_STEPS = 200_000
 #: Bytes up to which the rest of a new piece may be read without building states.
 SHORT_PIECE = 64
 #: Marks that often follow a word and are pieces of their own there.
@@ -64,7 +64,7 @@ class State:
 
 
 class Words(dict):
-    """Packed ids of words after a fixed start, remembered for up to ``MEMORY`` words."""
+    """Packed ids of words after a fixed start, remembered for up to ``MEMORY`` short words."""
 
     def __init__(self, encode: Callable[[str], bytes], start: str = ""):
         super().__init__()
@@ -76,9 +76,11 @@ class Words(dict):
         if mark and word[:-1].isalpha():
             # Letters and the mark after them are separate pieces.
             return self[word[:-1]] + mark
-        if len(self) >= MEMORY:
-            self.clear()
-        ids = self[word] = self.encode(self.start + word)
+        ids = self.encode(self.start + word)
+        if len(word) <= SHORT_PIECE:
+            if len(self) >= MEMORY:
+                self.clear()
+            self[word] = ids
         return ids
 
 

@@ -265,7 +265,7 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_products(spark: SparkSession, table: str, clean: DataFrame) -> None:
     """Upsert clean product rows (one per id) into a bucketed products table."""
     rows = W.conform(clean, "products")
-    W.merge_by_key(spark, table, rows, clean.select("id"), "id", may_empty=False)
+    W.merge_by_key(spark, table, rows, clean.select("id"), "id")
 
 
 def merge_products_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,14 +283,15 @@ def merge_users_batch(spark: SparkSession, table: str, batch: DataFrame, loaded_
     """Upsert one batch of delivered user rows: the latest row per id wins."""
     latest = keep_last(batch, "id", POSITION)
     rows = W.conform(clean_users(latest, loaded_at), "users")
-    W.merge_by_key(spark, table, rows, batch.select("id"), "id", may_empty=False)
+    W.merge_by_key(spark, table, rows, batch.select("id", POSITION), "id", POSITION)
 
 
 def merge_carts_batch(spark: SparkSession, table: str, batch: DataFrame, loaded_at) -> None:
     """Upsert one batch of delivered carts: a cart's latest delivery replaces its items."""
     latest = keep_last(batch, "id", POSITION)
     items = W.conform(cart_line_items(latest, loaded_at), "carts")
-    W.merge_by_key(spark, table, items, batch.select(F.col("id").alias("cart_id")), "cart_id")
+    delivered = batch.select(F.col("id").alias("cart_id"), POSITION)
+    W.merge_by_key(spark, table, items, delivered, "cart_id", POSITION)
 
 
 def position_batches(df: DataFrame, batches: int, position: str = POSITION) -> list[DataFrame]:

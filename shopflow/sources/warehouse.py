@@ -11,33 +11,40 @@ load leaves the same table.
 Upserts (``merge_*``) keep the table partitioned by a bucket of its key: a
 hash bucket, or a range of key values for keys that grow with delivery time
 (then a batch of mostly new keys touches only the newest buckets). A batch
-rewrites only the buckets it touches: their current rows minus the keys in the
-batch, plus the batch's rows, written with dynamic partition overwrite. The
-new content is checkpointed into the session's checkpoint folder first, which
-cuts the lineage to the table being replaced. Re-running a batch gives the
-same table.
+writes the new content of the buckets it touches beside the old, as a new
+version, and then makes that version current by setting one table property. A
+merge that stops midway therefore changes nothing. Each key keeps the delivery
+position of its rows, also when it has no rows left, so a batch that is run
+again after newer ones doesn't bring old rows back. One merge at a time may
+write to a table; read it with ``read_merged``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from .. import schemas as S
+from ..operators.products import keep_last
 
 ENTITIES = ("products", "carts", "users")
 
 # Spark save modes for the three load modes: replace, append and fail if present.
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
-BUCKET = "_bucket"
+# Columns a merged table has besides the declared ones: where a row is stored, the
+# delivery position of its key, and whether it only records a key without rows.
+BUCKET, VERSION, DELIVERED, EMPTY = "_bucket", "_version", "_delivered", "_empty"
 # Hash buckets of a merged table; a batch rewrites only the buckets it touches.
 # The count is stored with the table (see suggested_buckets for sizing).
 DEFAULT_BUCKETS = 64
 BUCKETS_PROPERTY = "shopflow.key_buckets"
 RANGE_PROPERTY = "shopflow.key_range"
+VERSION_PROPERTY = "shopflow.version"
 
 
 def table_name(database: str, entity: str) -> str:
@@ -128,8 +135,9 @@ def create_bucketed_table(
         else f"'{BUCKETS_PROPERTY}' = '{int(buckets)}'"
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{BUCKET}` bigint) "
-        f"USING parquet PARTITIONED BY (`{BUCKET}`) TBLPROPERTIES ({prop})"
+        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{DELIVERED}` bigint, `{EMPTY}` boolean, "
+        f"`{BUCKET}` bigint, `{VERSION}` bigint) "
+        f"USING parquet PARTITIONED BY (`{BUCKET}`, `{VERSION}`) TBLPROPERTIES ({prop})"
     )
 
 
@@ -183,42 +191,40 @@ def _touched_buckets(keys: DataFrame, key: str, rule: tuple[str, int]) -> list[i
     return sorted(r["b"] for r in rows)
 
 
-def _rewrite_buckets(
-    spark: SparkSession,
-    table: str,
-    merged: DataFrame,
-    touched: list[int],
-    key: str,
-    rule: tuple[str, int],
-    may_empty: bool = True,
-) -> None:
-    """Overwrite the touched buckets with ``merged``; emptied buckets are dropped.
+def _stored_versions(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    """Every stored (bucket, version), finished or not."""
+    parts = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [tuple(int(part.split("=")[1]) for part in row[0].split("/")) for row in parts]
+
+
+def _current_versions(spark: SparkSession, table: str) -> dict[int, int]:
+    """The newest finished version of each bucket."""
+    finished = _property(spark, table, VERSION_PROPERTY) or 0
+    return dict(sorted(x for x in _stored_versions(spark, table) if x[1] <= finished))
 
-    ``may_empty=False`` says every touched bucket keeps at least one row (each
-    replaced key comes with a row), which saves the scan for emptied buckets.
-    """
-    columns = [c for c in spark.table(table).columns if c != BUCKET]
-    # Rows of one bucket come together, so that each bucket is written in few files.
-    merged = merged.withColumn(BUCKET, bucket_of(key, rule)).hint("rebalance", BUCKET).checkpoint(eager=True)
-    present = (
-        {r["b"] for r in merged.select(F.col(BUCKET).alias("b")).distinct().collect()}
-        if may_empty
-        else set(touched)
-    )
-    # insertInto takes the overwrite mode from the session, not from write options.
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.select(*columns, BUCKET).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    for b in sorted(set(touched) - present):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{BUCKET}` = {b})")
 
+def _contents(spark: SparkSession, table: str, current: dict[int, int]) -> DataFrame:
+    """Rows of the given bucket versions, chosen by partition columns alone."""
+    members: dict[int, list[int]] = {}
+    for bucket, version in current.items():
+        members.setdefault(version, []).append(bucket)
+    chosen = F.lit(False)
+    for version, buckets in members.items():
+        chosen = chosen | ((F.col(VERSION) == version) & F.col(BUCKET).isin(buckets))
+    return spark.table(table).where(chosen)
 
-def _touched_rows(spark: SparkSession, table: str, touched: list[int]) -> DataFrame:
-    df = spark.table(table).where(F.col(BUCKET).isin(touched))
-    return df.select(*[c for c in df.columns if c != BUCKET])
+
+def _drop_outdated(spark: SparkSession, table: str, current: dict[int, int]) -> None:
+    """Drop versions that a newer one has replaced or whose merge never finished."""
+    outdated = set(_stored_versions(spark, table)) - set(current.items())
+    if outdated:
+        parts = ", ".join(f"PARTITION (`{BUCKET}` = {b}, `{VERSION}` = {v})" for b, v in sorted(outdated))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+
+
+def _make_current(spark: SparkSession, table: str, version: int) -> None:
+    """Let readers see a version whose buckets are all written."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}')")
 
 
 def merge_by_key(
@@ -227,23 +233,39 @@ def merge_by_key(
     rows: DataFrame,
     replaced_keys: DataFrame,
     key: str,
-    may_empty: bool = True,
+    order: str | None = None,
 ) -> None:
     """Replace the rows of ``replaced_keys`` in a bucketed table with ``rows``.
 
-    ``rows`` has the table's declared columns; ``replaced_keys`` one column
-    ``key`` with every key of the batch, including keys that now have no row.
-    Only the touched buckets are read and rewritten. Pass ``may_empty=False``
-    when every replaced key has a row in ``rows``.
+    ``rows`` has the table's declared columns; ``replaced_keys`` has every key of
+    the batch, including keys that now have no row, and the column ``order`` with
+    their delivery positions. A key delivered later before keeps its rows. Without
+    ``order``, the batch merged last wins. Only the touched buckets are read.
     """
     rule = table_bucket_rule(spark, table)
-    touched = _touched_buckets(replaced_keys, key, rule)
+    touched = set(_touched_buckets(replaced_keys, key, rule))
     if not touched:
         return
-    current = _touched_rows(spark, table, touched)
-    kept = current.join(replaced_keys.select(key).distinct(), key, "left_anti")
-    merged = kept.unionByName(rows.select(*current.columns))
-    _rewrite_buckets(spark, table, merged, touched, key, rule, may_empty)
+    current = _current_versions(spark, table)
+    _drop_outdated(spark, table, current)
+    # Never the number of an earlier, unfinished merge, whose files may still be there.
+    version = max(time.time_ns(), *current.values(), 0) + 1
+    position = F.col(order).cast("long") if order else F.lit(version)
+    keys = replaced_keys.groupBy(key).agg(F.max(position).alias(DELIVERED))
+
+    stored = _contents(spark, table, {b: v for b, v in current.items() if b in touched}).drop(BUCKET, VERSION)
+    known = stored.groupBy(key).agg(F.max(DELIVERED).alias("_known"))
+    newer = keys.join(known, key, "left").where(f"_known is null or {DELIVERED} >= _known").drop("_known")
+    declared = [c for c in stored.columns if c not in (DELIVERED, EMPTY)]
+    arrived = newer.join(rows.select(*declared, F.lit(False).alias(EMPTY)), key, "left")
+    merged = stored.join(newer.select(key), key, "left_anti").unionByName(
+        arrived.withColumn(EMPTY, F.coalesce(EMPTY, F.lit(True)))
+    )
+    # Rows of one bucket come together, so that each bucket is written in few files.
+    merged = merged.withColumn(BUCKET, bucket_of(key, rule)).hint("rebalance", BUCKET)
+    merged = merged.withColumn(VERSION, F.lit(version))
+    merged.select(*spark.table(table).columns).write.insertInto(table)
+    _make_current(spark, table, version)
 
 
 def merge_latest(
@@ -258,18 +280,13 @@ def merge_latest(
     Applying the same rows again, or older rows after newer ones, changes
     nothing, so replays after a failure are harmless.
     """
-    rule = table_bucket_rule(spark, table)
-    touched = _touched_buckets(rows, key, rule)
-    if not touched:
-        return
-    current = _touched_rows(spark, table, touched)
-    both = current.unionByName(rows.select(*current.columns))
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    latest = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    _rewrite_buckets(spark, table, latest, touched, key, rule, may_empty=False)
+    merge_by_key(spark, table, keep_last(rows, key, order), rows.select(key, order), key, order)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """A merged table without its bucket column."""
-    df = spark.table(table)
-    return df.select(*[c for c in df.columns if c != BUCKET])
+    """The declared columns of a merged table, as the last finished merge left it.
+
+    The result stays readable during the next merge, but not after the one that follows.
+    """
+    df = _contents(spark, table, _current_versions(spark, table))
+    return df.where(~F.col(EMPTY)).drop(DELIVERED, EMPTY, BUCKET, VERSION)

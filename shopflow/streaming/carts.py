@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import parse_utc_instant, utc_day
 from ..operators.carts import cart_line_items
-from ..operators.products import POSITION, keep_last
+from ..operators.products import POSITION
 from ..sources import warehouse as W
 from ..sources.json_arrays import explode_records
 
@@ -104,8 +104,7 @@ def latest_carts(
     """Keep each cart's latest delivered row in a bucketed table (by cart id)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = keep_last(batch, "id", position)
-        W.merge_latest(spark, table, latest, "id", position)
+        W.merge_latest(spark, table, batch, "id", position)
 
     query = (
         carts.writeStream.foreachBatch(upsert)
@@ -131,9 +130,7 @@ def units_by_product(
     )
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        W.merge_by_key(
-            spark, table, batch, batch.select("product_id"), "product_id", may_empty=False
-        )
+        W.merge_by_key(spark, table, batch, batch.select("product_id"), "product_id")
 
     query = (
         totals.writeStream.foreachBatch(replace_totals)

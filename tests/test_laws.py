@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +79,44 @@ def test_merge_batches_are_idempotent_and_independent_of_boundaries(spark, sf000
     assert results[0] == results[1]
 
 
+def test_older_batches_change_nothing_after_newer_ones(spark, sf0001):
+    cases = (
+        ("carts", jobs.shop_carts(spark, sf0001), runs.merge_carts_batch),
+        ("users", jobs.shop_users(spark, sf0001), runs.merge_users_batch),
+    )
+    for entity, delivered, merge in cases:
+        table = f"`{runs.new_database(spark, 'mergetest')}`.`{entity}`"
+        W.create_bucketed_table(spark, table, entity, buckets=4)
+        first, second = runs.position_batches(delivered, 2)
+        for batch in (first, second):
+            merge(spark, table, batch, RUN_LOADED_AT)
+        once = _multiset(W.read_merged(spark, table))
+        merge(spark, table, first, RUN_LOADED_AT)
+        assert _multiset(W.read_merged(spark, table)) == once
+
+
+def test_a_merge_stopped_before_its_switch_changes_nothing(spark, sf0001, monkeypatch):
+    users = jobs.shop_users(spark, sf0001)
+    table = f"`{runs.new_database(spark, 'mergetest')}`.`users`"
+    W.create_bucketed_table(spark, table, "users", buckets=4)
+    first, second = runs.position_batches(users, 2)
+    runs.merge_users_batch(spark, table, first, RUN_LOADED_AT)
+    before = _multiset(W.read_merged(spark, table))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(W, "_make_current", stop)
+        runs.merge_users_batch(spark, table, second, RUN_LOADED_AT)
+    assert _multiset(W.read_merged(spark, table)) == before
+    runs.merge_users_batch(spark, table, second, RUN_LOADED_AT)
+    single = f"`{runs.new_database(spark, 'mergetest')}`.`users`"
+    W.create_bucketed_table(spark, single, "users", buckets=4)
+    runs.merge_users_batch(spark, single, users, RUN_LOADED_AT)
+    assert _multiset(W.read_merged(spark, table)) == _multiset(W.read_merged(spark, single))
+
+
 def test_merge_empties_a_cart(spark):
     rows = [(1, 1, "2024-01-01T00:00:00Z", [(5, 1.0)], 0, 1), (1, 1, "2024-01-02T00:00:00Z", [], 1, 2)]
     schema = T.StructType(list(S.RAW_CARTS.fields) + [T.StructField("src_pos", T.LongType())])
@@ -218,9 +257,9 @@ def test_merge_rewrites_only_touched_buckets(spark):
         )
 
     first = rows(range(1, 41), "old")
-    W.merge_by_key(spark, table, first, first.select("id"), "id", may_empty=False)
+    W.merge_by_key(spark, table, first, first.select("id"), "id")
     update = rows([7], "new")
-    W.merge_by_key(spark, table, update, update.select("id"), "id", may_empty=False)
+    W.merge_by_key(spark, table, update, update.select("id"), "id")
     out = {r.id: r.email for r in W.read_merged(spark, table).collect()}
     assert len(out) == 40 and out[7] == "new" and out[8] == "old"
 
@@ -237,13 +276,16 @@ def test_range_buckets_keep_untouched_ranges(spark):
         )
 
     first = rows(range(1, 41), "old")
-    W.merge_by_key(spark, table, first, first.select("id"), "id", may_empty=False)
+    W.merge_by_key(spark, table, first, first.select("id"), "id")
     update = rows([7, 45], "new")
-    W.merge_by_key(spark, table, update, update.select("id"), "id", may_empty=False)
+    W.merge_by_key(spark, table, update, update.select("id"), "id")
     out = {r.id: r.email for r in W.read_merged(spark, table).collect()}
     assert len(out) == 41 and out[7] == "new" and out[45] == "new" and out[8] == "old"
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    assert parts == {f"_bucket={b}" for b in range(5)}
+    parts = [r[0].split("/") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    assert {bucket for bucket, _ in parts} == {f"_bucket={b}" for b in range(5)}
+    versions = {b: {v for bucket, v in parts if bucket == f"_bucket={b}"} for b in range(5)}
+    # Buckets 0 and 4 were written by the second merge, the others only by the first.
+    assert versions[1] == versions[2] == versions[3] and versions[1] < versions[0] and versions[4] != versions[1]
 
 
 def test_missing_key_rows_match_an_anti_join(spark):

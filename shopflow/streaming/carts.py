@@ -12,8 +12,9 @@ left off: each arriving record is processed exactly once into the sink.
   position, so a replayed batch changes nothing.
 * ``units_by_product``: running units per product in the streaming state
   store; each batch's updated totals replace the stored totals by product.
-* ``daily_units``: units per UTC day of the cart time with a watermark; a day
-  is written once, when records for it stop being accepted.
+* ``daily_units``: running units per UTC day of the cart time. Records fetched
+  too long after their day are counted apart, and a day is closed once no
+  record for it can be accepted any more.
 
 Queries run with ``availableNow``: they process what has arrived and stop.
 """
@@ -33,24 +34,24 @@ from ..operators.products import POSITION
 from ..sources import warehouse as W
 from ..sources.json_arrays import explode_records
 
-# Files taken per micro-batch.
-FILES_PER_TRIGGER = 2
-# How late (in cart time) records may arrive and still count for their day.
-DAILY_LATENESS = "3 days"
+# Bytes of arrived files taken per micro-batch.
+BATCH_BYTES = 100 * 2**30
+# Days after the end of a cart's day within which it must be fetched to count for it.
+DAYS_ACCEPTED = 3
 
 
 def cart_stream(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    batch_bytes: int = BATCH_BYTES,
     file_format: str = "parquet",
 ) -> DataFrame:
     """A streaming DataFrame of the cart records arriving in ``source_dir``."""
     return (
         spark.readStream.format(file_format)
         .schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(source_dir)
     )
 
@@ -59,7 +60,7 @@ def response_stream(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Records of JSON array responses landing in ``source_dir``, as a stream.
 
@@ -69,7 +70,7 @@ def response_stream(
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(source_dir)
         .select(F.col("_metadata.file_path").alias("_file"), "value")
     )
@@ -147,40 +148,52 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
+DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in ("line_items", "units", "late_line_items", "late_units")],
+        T.StructField("last_fetched", T.TimestampType()),
+    ]
+)
+
+
 def daily_units(
-    carts: DataFrame, sink_dir: str, checkpoint_dir: str, lateness: str = DAILY_LATENESS
+    spark: SparkSession, carts: DataFrame, table: str, checkpoint_dir: str, days_accepted: int = DAYS_ACCEPTED
 ) -> None:
-    """Carts (estimated), line items and units per UTC day, each written once closed.
+    """Running line items and units per UTC day, those of late records apart.
 
-    The watermark trails the latest cart time seen by ``lateness``; a day is
-    closed when the watermark passes its end, and later records for it are
-    dropped, as a windowed append aggregation does.
+    A record is late if it was fetched more than ``days_accepted`` days after its day
+    ended. That depends on the record alone, not on the batch it arrives in, so no
+    record is lost. The state holds one row per day.
     """
     items = carts.select(
-        "id", parse_utc_instant("date").alias("date"), F.explode("products").alias("item")
-    ).select("id", "date", F.col("item.quantity").cast("long").alias("quantity"))
-    days = (
-        items.withWatermark("date", lateness)
-        .groupBy(F.window("date", "1 day"))
-        .agg(
-            F.approx_count_distinct("id", 0.01).alias("carts"),
-            F.count(F.lit(1)).alias("line_items"),
-            F.sum("quantity").alias("units"),
-        )
-        .select(
-            utc_day(F.col("window.start")).alias("day"),
-            F.col("window.start").alias("day_start"),
-            "carts",
-            "line_items",
-            "units",
-        )
+        utc_day(parse_utc_instant("date")).alias("day"), "fetched_at", F.explode("products").alias("item")
+    ).select("day", "fetched_at", F.col("item.quantity").cast("long").alias("quantity"))
+    late = F.date_diff(utc_day(F.col("fetched_at")), F.col("day")) > days_accepted
+    days = items.groupBy("day").agg(
+        F.count_if(~late).alias("line_items"),
+        F.sum(F.when(late, 0).otherwise(F.col("quantity"))).alias("units"),
+        F.count_if(late).alias("late_line_items"),
+        F.sum(F.when(late, F.col("quantity")).otherwise(0)).alias("late_units"),
+        F.max("fetched_at").alias("last_fetched"),
     )
+
+    def replace_days(batch: DataFrame, batch_id: int) -> None:
+        W.merge_by_key(spark, table, batch, batch.select("day"), "day")
+
     query = (
-        days.writeStream.format("parquet")
-        .option("path", sink_dir)
+        days.writeStream.foreachBatch(replace_days)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
+
+
+def day_totals(spark: SparkSession, table: str, days_accepted: int = DAYS_ACCEPTED) -> DataFrame:
+    """The totals kept by ``daily_units``; ``closed`` days accept no further records."""
+    days = W.read_merged(spark, table)
+    latest = days.agg(F.max("last_fetched")).first()[0]
+    closed = F.date_diff(utc_day(F.lit(latest).cast("timestamp")), F.col("day")) > days_accepted
+    return days.drop("last_fetched").withColumn("closed", closed).orderBy("day")

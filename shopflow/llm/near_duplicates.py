@@ -114,49 +114,57 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _shared(n: int, owner: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How many items each two of n owners have in common, from distinct (owner, item) rows.
+
+    Items with many owners are counted by matrix products, the others pair by pair.
+    """
+    shared = np.zeros(n * n)
+    _, item, owners = np.unique(item, return_inverse=True, return_counts=True)
+    common = owners * 8 >= n
+    common[owners < 2] = False
+    column, mine = np.cumsum(common) - 1, common[item]
+    columns, rows = column[item[mine]], owner[mine]
+    order = np.argsort(columns, kind="stable")
+    columns, rows = columns[order], rows[order]
+    for at in range(0, int(common.sum()), BLOCK):
+        low, high = np.searchsorted(columns, [at, at + BLOCK])
+        has = np.zeros((n, columns[high - 1] - at + 1), np.float32)
+        has[rows[low:high], columns[low:high] - at] = 1
+        shared += (has @ has.T).ravel()
+    few = ~common[item] & (owners[item] > 1)
+    order = np.argsort(item[few], kind="stable")
+    item, owner = item[few][order], owner[few][order]
+    first = np.arange(len(item))
+    step = 0
+    while len(first):
+        # The next owner of the same item, then the one after it, and so on.
+        step += 1
+        first = first[first + step < len(item)]
+        first = first[item[first] == item[first + step]]
+        i, j = owner[first], owner[first + step]
+        shared += np.bincount(np.concatenate([i * n + j, j * n + i]), minlength=n * n)
+    return shared.reshape(n, n)
+
+
 def _verify(similarity: float):
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.drop_duplicates("key").reset_index(drop=True)
-        n = len(cell)
+        n, here = len(cell), cell["bucket"].iloc[0]
         sets = [np.frombuffer(x, np.uint64) for x in cell["grams"]]
         sizes = np.array([len(x) for x in sets])
-        _, gram = np.unique(np.concatenate(sets), return_inverse=True)
-        owner = np.repeat(np.arange(n), sizes)
-        order = np.argsort(gram, kind="stable")
-        owners = owner[order]  # the sets that hold each n-gram, one n-gram after the other
-        first = np.searchsorted(gram[order], np.arange(gram.max() + 1))
-        ends = np.append(first[1:], len(gram))
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        side = cell["side"].to_numpy()
-        across = cell["lo"].iloc[0] != cell["hi"].iloc[0]
-        a, b = [], []
-        for i in range(n):
-            mine = gram[starts[i] : starts[i + 1]]
-            lengths = ends[mine] - first[mine]
-            at = np.repeat(first[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-            shared = np.bincount(owners[at + np.arange(len(at))], minlength=n)
-            linked = shared >= similarity * (sizes[i] + sizes - shared) - 1e-9
-            linked[: i + 1] = False
-            if across:
-                linked &= side != side[i]
-            found = np.flatnonzero(linked)
-            a.append(np.full(len(found), i))
-            b.append(found)
-        a, b = np.concatenate(a), np.concatenate(b)
+        shared = _shared(n, np.repeat(np.arange(n), sizes), np.concatenate(sets))
+        linked = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-9
+        np.fill_diagonal(linked, False)
+        if cell["lo"].iloc[0] != cell["hi"].iloc[0]:
+            side = cell["side"].to_numpy()
+            linked &= side[:, None] != side
+        root = _roots(n, *np.nonzero(np.triu(linked)))
         # A pair counts in the smallest of the buckets that it shares.
-        width = max(map(len, cell["buckets"]))
-        nowhere = np.iinfo(np.int64).max
-        places = np.full((n, width), nowhere)
-        for i, x in enumerate(cell["buckets"]):
-            places[i, : len(x)] = x
-        links, here, copies = np.zeros(n, np.int64), cell["bucket"].iloc[0], cell["copies"].to_numpy()
-        for at in range(0, len(a), BLOCK):
-            i, j = a[at : at + BLOCK], b[at : at + BLOCK]
-            both = (places[i][:, :, None] == places[j][:, None, :]).any(axis=2)
-            counts = np.where(both, places[i], nowhere).min(axis=1) == here
-            np.add.at(links, i[counts], copies[j[counts]])
-            np.add.at(links, j[counts], copies[i[counts]])
-        root = _roots(n, a, b)
+        places = [np.asarray(x) for x in cell["buckets"]]
+        owner, place = np.repeat(np.arange(n), [len(x) for x in places]), np.concatenate(places)
+        linked &= _shared(n, owner[place < here], place[place < here]) == 0
+        links = linked @ cell["copies"].to_numpy()
         out = pd.DataFrame({"key": cell["key"], "root": cell["key"].to_numpy()[root], "links": links})
         return out[(links > 0) | (root != np.arange(n))]
 

@@ -2,6 +2,7 @@
 
     python -m shopflow units_by_product /data/shop            # print the first rows
     python -m shopflow clean_products /data/shop --out /data/clean_products
+    python -m shopflow direct_etl /data/shop --database shop  # load into a named warehouse
     python -m shopflow --list
 
 Jobs come from ``shopflow.plans.jobs`` (reports) and ``shopflow.plans.runs``
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--database", help="warehouse that a loading job fills (default: a new one)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -42,8 +44,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.job:
         print("\n".join(sorted(table)))
         return
+    job, named = table[args.job], {}
+    if args.database:
+        if "database" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} loads no warehouse")
+        named["database"] = args.database
     spark = SparkSession.builder.appName(f"shopflow-{args.job}").getOrCreate()
-    df = table[args.job](spark, args.data_dir)
+    df = job(spark, args.data_dir, **named)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -15,6 +15,7 @@ a few kilobytes at most, whatever the number of users.
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import new_work_dir
+
 # Counters per summary: estimates err by at most 1/(k+1) of the total weight.
 SUMMARY_COUNTERS = 2000
 # Products whose units reach this share of all units are reported; the
@@ -54,13 +57,16 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 def _partition_summaries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = {1: pd.Series(dtype="int64"), -1: pd.Series(dtype="int64")}
+        total = 0
         for batch in batches:
             q = batch["quantity"].astype("int64")
+            total += int(q.sum())
             for sign, weight in ((1, q.clip(lower=0)), (-1, (-q).clip(lower=0))):
                 sums = weight.groupby(batch["product_id"]).sum()
                 sums = sums[sums > 0]
                 merged = acc[sign].add(sums, fill_value=0).astype("int64")
                 acc[sign] = _prune(merged, k) if len(merged) > 4 * k else merged
+        yield pd.DataFrame({"sign": 0, "product_id": pd.array([None], "Int64"), "counter": [total]})
         for sign, counts in acc.items():
             counts = _prune(counts, k)
             if len(counts):
@@ -81,11 +87,17 @@ def misra_gries(line_items: DataFrame, k: int = SUMMARY_COUNTERS) -> DataFrame:
     Per partition the summary holds at most ``k`` counters per sign; the merge
     adds counters per product (a shuffle of at most partitions x k rows) and
     subtracts each sign's (k+1)-th largest sum, found with a distributed top-n.
+    One more row, with sign 0 and no product, holds the exact total of units.
+    The sums are stored once in the shared folder, so line items are read once.
     """
+    spark = line_items.sparkSession
     parts = line_items.select("product_id", "quantity").mapInPandas(
         _partition_summaries(k), _SUMMARY_SCHEMA
     )
-    merged = parts.groupBy("sign", "product_id").agg(F.sum("counter").alias("counter"))
+    sums = parts.groupBy("sign", "product_id").agg(F.sum("counter").alias("counter"))
+    folder = os.path.join(new_work_dir(spark, "summary"), "sums")
+    sums.write.parquet(folder)
+    merged = spark.read.schema(sums.schema).parquet(folder)
     cuts = []
     for sign in (1, -1):
         top = merged.where(F.col("sign") == sign).orderBy(F.desc("counter")).limit(k + 1)
@@ -96,9 +108,9 @@ def misra_gries(line_items: DataFrame, k: int = SUMMARY_COUNTERS) -> DataFrame:
         )
     cut = cuts[0].unionByName(cuts[1])
     return (
-        merged.join(F.broadcast(cut), "sign")
-        .select("sign", "product_id", (F.col("counter") - F.col("cut")).alias("counter"))
-        .where(F.col("counter") > 0)
+        merged.join(F.broadcast(cut), "sign", "left")
+        .select("sign", "product_id", (F.col("counter") - F.coalesce("cut", F.lit(0))).alias("counter"))
+        .where((F.col("counter") > 0) | (F.col("sign") == 0))
     )
 
 
@@ -107,24 +119,17 @@ def approx_units_by_product(
 ) -> DataFrame:
     """Best-selling products with estimated units, from a Misra-Gries summary.
 
-    Reports every product whose estimate reaches ``share`` of the exact total
-    (a single global sum). With ``k`` counters the estimates err by at most
+    Reports every product whose estimate reaches ``share`` of the exact total. With ``k`` counters the estimates err by at most
     1/(k+1) of the total, so products with at least 1% of all units are
     always reported and products below 0.5% never are.
     """
     summary = misra_gries(line_items, k)
     est = summary.groupBy("product_id").agg(
-        F.sum(F.col("sign") * F.col("counter")).alias("est_units")
-    )
-    # The exact total rides along as one extra row; the summary holds at most
-    # 2k products, so a window over all rows stays small.
-    total = line_items.agg(F.sum("quantity").alias("est_units")).select(
-        F.lit(None).cast("long").alias("product_id"), "est_units"
-    )
-    everything = Window.partitionBy()
-    with_total = est.unionByName(total).withColumn(
-        "total", F.max(F.when(F.col("product_id").isNull(), F.col("est_units"))).over(everything)
+        F.sum(F.col("sign") * F.col("counter")).alias("est_units"),
+        F.max(F.when(F.col("sign") == 0, F.col("counter"))).alias("total"),
     )
+    # The summary holds at most 2k products, so a window over all rows stays small.
+    with_total = est.withColumn("total", F.max("total").over(Window.partitionBy()))
     return (
         with_total.where(F.col("product_id").isNotNull())
         .where(F.col("est_units") >= F.col("total") * F.lit(share))

@@ -224,17 +224,18 @@ def stage_row_counts(
     """Run the direct route and report rows per stage and entity.
 
     extract: rows of each source frame; transform: rows the cleaning produced,
-    observed on the write; load: rows in the table afterwards.
+    observed on the write; load: rows in the table afterwards. All are counted
+    during the run, so later changes of source or table don't show.
     """
+    extracted = {e: raw[e].count() for e in W.ENTITIES}
     written = direct_load(spark, raw, database, loaded_at, position)
-    extract = [count_rows(raw[e], stage="extract", entity=e) for e in W.ENTITIES]
-    transform = observed_counts(
+    loaded = {e: W.scan(spark, database, e).count() for e in W.ENTITIES}
+    stages = {"extract": extracted, "transform": written, "load": loaded}
+    return observed_counts(
         spark,
-        [("transform", e, int(written[e])) for e in W.ENTITIES],
+        [(stage, e, int(rows[e])) for stage, rows in stages.items() for e in W.ENTITIES],
         "stage string, entity string, rows bigint",
     )
-    load = [count_rows(W.scan(spark, database, e), stage="load", entity=e) for e in W.ENTITIES]
-    return union_all(extract + [transform] + load)
 
 
 def audit_stamp(clean: dict[str, DataFrame]) -> DataFrame:

@@ -83,24 +83,30 @@ def transform_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_frame(spark, "entity", saved)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform the text snapshots, then load the clean snapshots; rows per table."""
+def load_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Transform the text snapshots, then load the clean snapshots; rows per table.
+
+    Replaces the tables of ``database``, or fills a new one if none is named.
+    """
     clean_dir = new_work_dir(spark, "clean")
     etl.transform_stage(snapshot_raw(spark, data_dir), clean_dir, RUN_LOADED_AT, POSITION)
-    database = new_database(spark, "warehouse")
+    database = database or new_database(spark, "warehouse")
     return etl.load_stage(spark, etl.read_clean_snapshots(spark, clean_dir), database)
 
 
-def direct_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the nested shop tables and replace the warehouse tables; rows per table."""
-    database = new_database(spark, "warehouse")
+def direct_etl(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Clean the nested shop tables and replace the warehouse tables; rows per table.
+
+    Replaces the tables of ``database``, or fills a new one if none is named.
+    """
+    database = database or new_database(spark, "warehouse")
     etl.direct_load(spark, shop_raw(spark, data_dir), database, RUN_LOADED_AT, POSITION)
     return etl.warehouse_counts(spark, database)
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per stage and entity of a direct run."""
-    database = new_database(spark, "warehouse")
+def stage_row_counts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Rows per stage and entity of a direct run, into ``database`` or a new one."""
+    database = database or new_database(spark, "warehouse")
     return etl.stage_row_counts(spark, shop_raw(spark, data_dir), database, RUN_LOADED_AT)
 
 
@@ -118,13 +124,14 @@ def audit_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.audit_stamp({"products": p, "carts": c, "users": u})
 
 
-def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_reports(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the warehouse directly, then refresh every dashboard figure from it.
 
-    Each figure is saved as a table of a reports database; the result lists the
-    figures with their row counts.
+    One row per row of a figure: the figure's name, its ``key`` (the row's first
+    column as text; null for the single row of KPIs) and its ``value``, a JSON
+    object of all columns. The warehouse is ``database``, or a new one.
     """
-    database = new_database(spark, "warehouse")
+    database = database or new_database(spark, "warehouse")
     etl.direct_load(spark, shop_raw(spark, data_dir), database, RUN_LOADED_AT, POSITION)
     products = W.scan(spark, database, "products")
     carts = W.scan(spark, database, "carts")
@@ -138,13 +145,16 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "units_by_product": R.units_by_product(carts, products),
         "product_listing": R.product_listing(products),
     }
-    reports_db = new_database(spark, "reports")
-    frames = []
-    for name, df in figures.items():
-        table = f"`{reports_db}`.`{name}`"
-        df.write.mode("overwrite").format("parquet").saveAsTable(table)
-        frames.append(etl.count_rows(spark.table(table), report=name))
-    return etl.union_all(frames)
+    return etl.union_all(
+        [
+            df.select(
+                F.lit(name).alias("figure"),
+                (F.lit(None) if name == "kpi_summary" else F.col(df.columns[0])).cast("string").alias("key"),
+                F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"),
+            )
+            for name, df in figures.items()
+        ]
+    )
 
 
 # --- snapshots ------------------------------------------------------------------

@@ -204,10 +204,33 @@ def test_unconformed_load_keeps_the_password(spark, sf0001):
 
 
 def test_dashboard_figures_equal_the_reports(spark, sf0001):
-    counts = {r.report: r.rows for r in runs.dashboard_reports(spark, sf0001).collect()}
-    assert counts["units_by_product"] == jobs.units_by_product(spark, sf0001).count()
-    assert counts["product_listing"] == jobs.product_listing(spark, sf0001).count()
-    assert counts["kpi_summary"] == 1 and counts["top_rated_products"] == 10
+    figures = {}
+    for r in runs.dashboard_reports(spark, sf0001).collect():
+        figures.setdefault(r.figure, []).append(r.value)
+    assert len(figures) == 7
+    for name, values in figures.items():
+        report = getattr(jobs, name)(spark, sf0001)
+        rows = report.select(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})).collect()
+        assert sorted(values) == sorted(row[0] for row in rows), name
+
+
+def test_loading_twice_into_a_named_warehouse_leaves_the_same_tables(spark, sf0001):
+    database = runs.new_database(spark, "named")
+    contents = []
+    for _ in range(2):
+        runs.direct_etl(spark, sf0001, database)
+        contents.append([_multiset(W.scan(spark, database, e).drop("loaded_at")) for e in W.ENTITIES])
+    assert contents[0] == contents[1]
+
+
+def test_carts_are_read_twice_for_validation_and_once_for_a_summary(spark, sf0001):
+    from shopflow.operators import quality
+
+    carts, products, users = (runs.shop_raw(spark, sf0001)[e] for e in ("carts", "products", "users"))
+    plan = quality.validate_carts(carts, products, users)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4
+    plan = runs.approx_units_by_product(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" not in plan
 
 
 def test_staged_run_and_jdbc_load(spark, sf0001, tmp_path):

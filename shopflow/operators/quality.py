@@ -130,11 +130,13 @@ def validate_carts(
 
 def duplicate_product_ids(products: DataFrame, position: str = POSITION) -> DataFrame:
     """Ids delivered more than once: rows, versions, distinct titles, kept position."""
+    # Rows sharing a position are copies, so one distinct count is left for the ids.
+    versions = products.groupBy("id", position).agg(F.count(F.lit(1)).alias("copies"), F.min("title").alias("title"))
     return (
-        products.groupBy("id")
+        versions.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(position).alias("versions"),
+            F.sum("copies").alias("rows"),
+            F.count(position).alias("versions"),
             F.countDistinct("title").alias("titles"),
             F.min(position).alias("kept_src_pos"),
         )

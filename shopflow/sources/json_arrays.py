@@ -24,7 +24,9 @@ def parse_json_array(body: Column, schema: T.StructType, what: str = "response")
     job too.
     """
     pair = F.from_json(
-        F.concat(F.lit("["), body, F.lit(",[]]")), T.ArrayType(T.ArrayType(schema)), {"mode": "FAILFAST"}
+        F.concat(F.lit("["), body, F.lit(",[]]")),
+        T.ArrayType(T.ArrayType(schema)),
+        {"mode": "FAILFAST", "allowNonNumericNumbers": "false"},
     )
 
     def checked(arrays: Column) -> Column:
@@ -38,16 +40,39 @@ def parse_json_array(body: Column, schema: T.StructType, what: str = "response")
     )
 
 
+def _untyped_text(kind: T.DataType) -> T.DataType:
+    """The type with each text read as a variant, which remembers what the JSON value was."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_untyped_text(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _typed_text(value: Column, kind: T.DataType) -> Column:
+    """The value with its variants as text; a variant that holds anything else fails the job."""
+    if isinstance(kind, T.StructType):
+        fields = [_typed_text(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType) and _untyped_text(kind) != kind:
+        return F.transform(value, lambda item: _typed_text(item, kind.elementType))
+    if isinstance(kind, T.StringType):
+        is_text = F.schema_of_variant(value).isin("STRING", "VOID")
+        wrong = F.raise_error(F.lit("a text field holds a JSON value that is no text")).cast("string")
+        return F.when(value.isNull(), None).when(is_text, F.variant_get(value, "$", "string")).otherwise(wrong)
+    return value
+
+
 def explode_records(
     df: DataFrame, body: str, schema: T.StructType, origin: str, origin_name: str
 ) -> DataFrame:
     """One row per array element: the schema's fields, the origin and the index."""
     records = df.select(
         F.col(origin).alias(origin_name),
-        F.posexplode(parse_json_array(F.col(body), schema)).alias("src_index", "record"),
+        F.posexplode(parse_json_array(F.col(body), _untyped_text(schema))).alias("src_index", "record"),
     )
     return records.select(
-        *[F.col("record")[f.name].alias(f.name) for f in schema.fields],
+        *[_typed_text(F.col("record")[f.name], f.dataType).alias(f.name) for f in schema.fields],
         origin_name,
         F.col("src_index").cast("long").alias("src_index"),
     )

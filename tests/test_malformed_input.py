@@ -27,6 +27,32 @@ def test_responses_that_are_not_one_array_of_objects_fail(spark, tmp_path, body)
     assert [r.id for r in read_json_arrays(spark, str(path), schema).collect()] == [1, 2]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        '[{"title":5}]',
+        '[{"title":{"a":1}}]',
+        '[{"title":true}]',
+        '[{"price":"NaN"}]',
+        '[{"price":NaN}]',
+        '[{"place":{"city":7}}]',
+    ],
+)
+def test_values_of_the_wrong_type_fail(spark, tmp_path, body):
+    # Each body deliberately holds one value of a wrong type.
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string("title string, price double, place struct<city:string>")
+    path = tmp_path / "body.json"
+    path.write_text(body)
+    with pytest.raises(Exception):
+        read_json_arrays(spark, str(path), schema).collect()
+    path.write_text('[{"title":"5","price":1,"place":{"city":"7"}},{"title":null,"place":{"city":null}},{"place":null}]')
+    rows = read_json_arrays(spark, str(path), schema).orderBy("src_index").collect()
+    assert [(r.title, r.price, r.place and r.place.city) for r in rows] == [("5", 1.0, "7"), (None, None, None), (None, None, None)]
+    assert rows[1].place is not None and rows[2].place is None
+
+
 @pytest.mark.parametrize(
     "text",
     ["{'rate': 1 7}", "{'rate': 4 .2}", "{'rate': 1}}", "{'rate': 1} more", "", "  ", "null", "{'rate': null}", "{'rate': 1}, {}"],

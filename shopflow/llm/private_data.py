@@ -7,6 +7,10 @@ any grouping, and spelled-out e-mail addresses. Boosted trees score each proposa
 by its format and the words around it. Proposals above a threshold calibrated for
 precision are added, the best first, where they overlap nothing chosen before.
 
+Numbers that stand side by side look like one long number. Their parts, each made of
+whole groups of digits, are overlapping proposals too, scored by trees of their own.
+They count where no longer proposal was accepted, or where they split one completely.
+
 The trees are trained on generated examples (``examples``), since no corpus here
 labels personal data.
 """
@@ -15,7 +19,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +35,10 @@ SPANS = "array<struct<kind:string,start:int,end:int,score:double,strict:boolean>
 PRECISION = 0.995
 #: Generated training examples.
 EXAMPLES = 6_000
+#: The same for parts of a run, where a wrong part mostly shares digits with a right one.
+PART_PRECISION = 0.97
+#: Most groups of a single digit in a part of a longer run of digits.
+SINGLE_DIGITS = 2
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _domain = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+").match
@@ -37,6 +46,8 @@ _ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])++").finditer
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _number = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ()./-]{0,2}[0-9])++(?![A-Za-z])").finditer
+_run = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+").finditer
+_groups = re.compile("[0-9]+").finditer
 _spelled = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:[\[(] ?at ?[\])]| at ) ?"
     r"[A-Za-z0-9-]++ ?(?:[\[(] ?dot ?[\])]| dot ) ?[A-Za-z]{2,}+",
@@ -109,15 +120,20 @@ _cue = {word: k for k, words in enumerate(CUES) for word in words}
 _near_words = re.compile("[A-Za-z]+").findall
 
 
+def _cues(text: str, start: int) -> list[float]:
+    near = [0.0] * len(CUES)
+    for word in _near_words(text[max(0, start - 30) : start])[-4:]:
+        if (k := _cue.get(word.lower())) is not None:
+            near[k] = 1.0
+    return near
+
+
 def features(text: str, kind: int, start: int, end: int) -> list[float]:
     """Format and context of a span as numbers."""
     span = text[start:end]
     groups = [len(x) for x in re.findall("[0-9]+", span)]
     digits = _digits(span)
-    near = [0.0] * len(CUES)
-    for word in _near_words(text[max(0, start - 30) : start])[-4:]:
-        if (k := _cue.get(word.lower())) is not None:
-            near[k] = 1.0
+    near = _cues(text, start)
     shape = [*groups[:4], 0, 0, 0, 0][:4]
     year = bool(re.match("(?:1[89]|20)[0-9][0-9]", digits)) and groups[0] in (4, 8)
     return [
@@ -141,21 +157,74 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     ]
 
 
+def parts(text: str, taken: frozenset[int] = frozenset()) -> tuple[list[tuple[int, int, int]], list[list[float]]]:
+    """``(kind, start, end)`` and features of the parts of runs of digits, without ``taken`` characters."""
+    found, rows = [], []
+    for m in _run(text):
+        groups = [g.span() for g in _groups(text, *m.span())]
+        if re.match("[A-Za-z]", text[m.end() : m.end() + 1]):
+            groups.pop()  # part of a word
+        near = _cues(text, m.start())
+        sizes = [b - a for a, b in groups]
+        for i, (start, _) in enumerate(groups):
+            if start > m.start() and text[start - 1] in "+(":
+                start -= 1
+            n = singles = 0
+            for j in range(i, len(groups)):
+                end = groups[j][1]
+                n += sizes[j]
+                singles += sizes[j] == 1
+                if n > 19 or singles > SINGLE_DIGITS or not taken.isdisjoint(range(start, end)):
+                    break
+                if n < 7:
+                    continue
+                span, shape = text[start:end], sizes[i : j + 1]
+                kind = 2 if n >= 13 else 4 if n == 9 else 3
+                found.append((kind, start, end))
+                rows.append([
+                    kind,
+                    n,
+                    len(shape),
+                    *[*shape, 0, 0, 0][:4],
+                    shape[-1],
+                    max(shape),
+                    span[0] == "+",
+                    "(" in span,
+                    span.count("."),
+                    span.count("-"),
+                    span.count(" "),
+                    span.count("/"),
+                    n >= 13 and luhn(_digits(span)),
+                    shape[0] in (4, 8) and text[groups[i][0] : groups[i][0] + 2] in ("18", "19", "20"),
+                    sizes[i - 1] if i else 0,
+                    sizes[j + 1] if j + 1 < len(sizes) else 0,
+                    i > 0 and text[groups[i - 1][1]] in span,
+                    j + 1 < len(sizes) and text[end] in span,
+                    i > 0 and text[groups[i - 1][0] - 1] == "+",
+                    *near,
+                ])
+    return found, rows
+
+
+def _invented(rng: np.random.Generator, pattern: str) -> str:
+    """The pattern with a digit for each 9, and one from 2 on for each N."""
+    return "".join(str(rng.integers(10)) if c == "9" else str(rng.integers(2, 10)) if c == "N" else c for c in pattern)
+
+
+def _pick(rng: np.random.Generator, options: tuple[str, ...]) -> str:
+    return str(options[rng.integers(len(options))])
+
+
 def examples(count: int = EXAMPLES, seed: int = 11) -> list[tuple[str, int, int, bool]]:
     """Generated ``(text, start, end, private)``: invented numbers and addresses between cue or filler words."""
     rng = np.random.default_rng(seed)
-
-    def number(pattern: str) -> str:
-        return "".join(str(rng.integers(10)) if c == "9" else str(rng.integers(2, 10)) if c == "N" else c for c in pattern)
+    pick, number = partial(_pick, rng), partial(_invented, rng)
 
     def card() -> str:
         body = str(rng.integers(3, 7)) + number("9" * 14)
         body += next(str(x) for x in range(10) if luhn(body + str(x)))
         return body if rng.random() < 0.3 else (" ", "-")[rng.integers(2)].join(body[k : k + 4] for k in range(0, 16, 4))
 
-    def pick(options: tuple[str, ...]) -> str:
-        return str(options[rng.integers(len(options))])
-
     phones = ("(N99) N99-9999", "N99-N99-9999", "N99.N99.9999", "+N9 99 9999 9999", "099 99 99 99 99", "N99 N99 9999")
     others = (
         "2099-09-09 09", "2099/09/09", "19990909", "N99 999 999", "999.999.999", "978-9-99-999999-9", "N.9.99.9999",
@@ -180,30 +249,104 @@ def examples(count: int = EXAMPLES, seed: int = 11) -> list[tuple[str, int, int,
     return made[:count]
 
 
+def side_by_side(count: int = EXAMPLES, seed: int = 12) -> list[tuple[str, set[tuple[int, int]]]]:
+    """Generated texts of one to three invented numbers in a row, with the spans of the private ones."""
+    rng = np.random.default_rng(seed)
+    pick, number = partial(_pick, rng), partial(_invented, rng)
+
+    def card() -> str:
+        body = number("9" * 15)
+        if rng.random() < 0.3:
+            return body + number("9")  # mistyped or of another kind, but as private
+        body += next(str(x) for x in range(10) if luhn(body + str(x)))
+        return body if rng.random() < 0.4 else pick((" ", "-")).join(body[k : k + 4] for k in range(0, 16, 4))
+
+    phones = (
+        "(N99) N99-9999", "N99-N99-9999", "N99.N99.9999", "N99 N99 9999", "+9 (N99) N99-9999", "+9 N99 N99 9999",
+        "+9-N99-N99-9999", "+N9 99 9999 9999", "+N9 9 99 99 99 99", "099 9999 9999", "09 99 99 99 99",
+    )
+    others = (
+        "209N-09-19", "209N/09/19", "209N", "99", "999", "9999", "99999", "N9.99", "N99.N9.N99.99",
+        "978-9-99-999999-9", "99/99/209N", "99 99 99 99 99 99", "N99 N99 N99 N99 N99", "9999 9999 9999 9999 9999 9999",
+        "209N 209N 209N 209N 209N",
+    )
+    filler = ("the", "was", "of", "and", "with", "on", "about", "near", "then")
+    made = []
+    for _ in range(count):
+        text, spans = f"{pick(filler)} {pick(filler if rng.random() < 0.5 else CUES[rng.integers(len(CUES))])} ", set()
+        for _ in range(rng.integers(1, 4)):
+            if rng.random() < 0.6:
+                span = (number(pick(phones)), card(), number("N99-99-9999"))[rng.integers(3)]
+                spans.add((len(text), len(text) + len(span)))
+            else:
+                span = number(pick(others))
+            text += f"{span} "
+        made.append((text + pick(filler), spans))
+    return made
+
+
+class Trees(NamedTuple):
+    """The trees for whole proposals, and those for parts with their threshold."""
+
+    whole: BoostedTrees
+    part: BoostedTrees
+    part_threshold: float
+
+
+def _trained_on_parts() -> tuple[BoostedTrees, float]:
+    rows, private = [], []
+    for text, spans in side_by_side():
+        found, described = parts(text)
+        rows += described
+        private += [(start, end) in spans for _, start, end in found]
+    x, y = np.array(rows, float), np.array(private)
+    model = fit(x, y, trees=80)
+    held = np.arange(len(x)) % 5 == 0
+    return model, threshold_for(model.probability(x[held]), y[held], PART_PRECISION)
+
+
 @cache
-def trained() -> tuple[BoostedTrees, float]:
-    """The model and its score threshold, fitted on the generated examples."""
+def trained() -> tuple[Trees, float]:
+    """The models and the score threshold of whole proposals, fitted on the generated examples."""
     made = examples()
     rows = np.array([features(t, proposals(t)[0][0], a, b) for t, a, b, _ in made], float)
     private = np.array([x[3] for x in made])
     model = fit(rows, private)
     held = np.arange(len(rows)) % 5 == 0
-    return model, threshold_for(model.probability(rows[held]), private[held], PRECISION)
+    return Trees(model, *_trained_on_parts()), threshold_for(model.probability(rows[held]), private[held], PRECISION)
+
+
+def _best(found: list[tuple[int, int, int]], scores: np.ndarray, threshold: float) -> list[tuple[int, int, int, float, bool]]:
+    """The proposals from the threshold on, the best first, that overlap none chosen before."""
+    chosen, taken = [], set()
+    for i in np.argsort(-scores, kind="stable"):
+        kind, start, end = found[i]
+        if scores[i] < threshold:
+            break
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            chosen.append((kind, start, end, float(scores[i]), False))
+    return chosen
 
 
-def spans_of(text: str, model: BoostedTrees, threshold: float) -> list[tuple[str, int, int, float, bool]]:
+def spans_of(text: str, model: Trees, threshold: float) -> list[tuple[str, int, int, float, bool]]:
     """``(kind, start, end, score, strict)`` of all personal data in a text, by kind and start."""
     strict = strict_spans(text)
     chosen = [(k, a, b, 1.0, True) for k, a, b in strict]
-    free = [x for x in proposals(text) if not any(a < x[2] and x[1] < b for _, a, b in strict)]
+    taken = frozenset(k for _, a, b in strict for k in range(a, b))
+    free = [x for x in proposals(text) if taken.isdisjoint(range(*x[1:]))]
     if free:
-        scores = model.probability(np.array([features(text, *x) for x in free], float))
-        taken: list[tuple[int, int]] = []
-        for i in np.argsort(-scores, kind="stable"):
-            kind, start, end = free[i]
-            if scores[i] >= threshold and not any(a < end and start < b for a, b in taken):
-                taken.append((start, end))
-                chosen.append((kind, start, end, float(scores[i]), False))
+        free = _best(free, model.whole.probability(np.array([features(text, *x) for x in free], float)), threshold)
+    found, rows = parts(text, taken)
+    split = _best(found, model.part.probability(np.array(rows, float)), model.part_threshold) if found else []
+    part_at = {k: part for part in split for k in range(*part[1:3])}
+    dropped = set()
+    for x in free:
+        inside = {part_at[k] for k in range(*x[1:3]) if k in part_at}
+        if len(inside) < 2 or any(text[k].isdigit() and k not in part_at for k in range(*x[1:3])):
+            chosen.append(x)
+            dropped |= inside
+    chosen += [part for part in split if part not in dropped]
     return [(KINDS[k], *rest) for k, *rest in sorted(chosen)]
 
 

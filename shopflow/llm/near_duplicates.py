@@ -246,10 +246,18 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose class has a smaller id.
+    """One row of each near-duplicate class: one with the smallest id, a null id only if there is no other.
 
-    An id names one document, so repeated rows of one id stay or go together.
+    Texts without words are their own class, so their rows all stay.
     """
-    found = near_duplicates(docs, id, text)
-    extra = found.filter(F.col("class_id") != F.col(id)).select(F.col(id).alias("_extra")).distinct()
-    return docs.join(extra, docs[id] == extra["_extra"], "left_anti")
+    ids = docs.groupBy(F.col(id).alias("id")).agg(F.count("*").alias("n"))
+    if ids.filter("id is null or n > 1").isEmpty():
+        found = near_duplicates(docs, id, text)
+        extra = found.filter(F.col("class_id") != F.col(id)).select(F.col(id).alias("_extra"))
+        return docs.join(extra, docs[id] == extra["_extra"], "left_anti")
+    # Ids don't tell these rows apart. Their numbers do, once they are written down.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    named = near_duplicates(rows, "_row", text).join(rows.select("_row", F.col(id).alias("_id")), "_row")
+    least = F.min(F.struct(F.col("_id").isNull().alias("missing"), "_id", "_row"))
+    first = named.groupBy("class_id").agg(least.alias("least")).select(F.col("least._row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").drop("_row")

@@ -1,4 +1,4 @@
-"""Corpus jobs of ``(spark, data_dir)`` over the tables ``documents``, ``labels`` and ``embeddings``."""
+"""Corpus jobs of ``(spark, data_dir)`` over ``documents``, ``labels``, ``embeddings``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import (
+    alignment,
     byte_pairs,
     language,
+    lexical_search,
     mixing,
     near_duplicates,
     private_data,
@@ -15,8 +17,10 @@ from shopflow.llm import (
     secrets,
     sharding,
     toxicity,
+    url_filter,
     vector_search,
 )
+from shopflow.llm.components import saved
 from shopflow.session import read_table
 
 
@@ -126,3 +130,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+#: Sites with a fixed verdict; all other pages are judged by the general rules.
+SITE_RULES = [
+    url_filter.Rule("org/", "allow"),
+    url_filter.Rule("example.org/es/", "block"),
+    url_filter.Rule("example.org/en/1", "block"),
+    url_filter.Rule("com/fr/", "allow"),
+    url_filter.Rule("com/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may stay, by its URL; ``pattern`` names a general rule that decided."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rule, general = F.col("rule"), F.col("rule").contains("*")
+    return url_filter.judge(pages, SITE_RULES + url_filter.GENERAL_RULES).select(
+        "page_id", "host", "path", F.when(~general, rule).alias("rule"), "verdict", F.when(general, rule).alias("pattern")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common these links are."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), alignment.read_vocabularies())
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = saved(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return alignment.rate_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -11,24 +11,31 @@ Pairs are counted per batch, and Spark adds up the counts of all batches.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.byte_pairs import PIECES
 from shopflow.llm.components import saved
 
 #: Bytes of text that a task aligns at a time (one longer text is aligned alone).
 BYTES_AT_ONCE = 1 << 19
 #: Token pairs whose counts are sent to the tasks at a time, 17 bytes each.
 PAIRS_AT_ONCE = 1_000_000
+#: White space characters in a row that the fast encoder of the first vocabulary may not take.
+LONG_BLANK = 100_000
+_long_blank = re.compile(rf"\s{{{LONG_BLANK}}}").search
 #: A pair is one number: the first id times this, plus the second.
 PAIR_BASE = 1 << 32
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
@@ -47,12 +54,6 @@ class Vocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.entries.take(ids.values)), b"")
 
 
-def _byte_level_entry(token: str, byte_of: dict[str, int]) -> bytes:
-    if all(c in byte_of for c in token):
-        return bytes(byte_of[c] for c in token)
-    return token.encode()
-
-
 def _byte_characters() -> dict[str, int]:
     """The byte for which each character stands in a byte-level vocabulary.
 
@@ -74,22 +75,35 @@ class Aligner:
     """A byte-level tokenizer (A) and a sentence-piece model (B)."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.first = tokenizers.Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        ids, byte_of = self.first.get_vocab(), _byte_characters()
-        entries = [b""] * (max(ids.values()) + 1)
-        for token, id in ids.items():
-            entries[id] = _byte_level_entry(token, byte_of)
-        self.a = Vocabulary(entries)
+        self.byte_level = byte_level
+        model = json.loads(byte_level)
+        # Strings of added tokens are ordinary text here, so no text ever gives one.
+        special = {token["id"]: token["content"].encode() for token in model["added_tokens"]}
+        byte_of = _byte_characters()
+        ranks = {bytes(map(byte_of.__getitem__, t)): id for t, id in model["model"]["vocab"].items() if id not in special}
+        # Ids follow the order of merges, so they serve as ranks.
+        self.first = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        entries = special | {id: token for token, id in ranks.items()}
+        self.a = Vocabulary([entries.get(id, b"") for id in range(max(entries) + 1)])
         self.b = Vocabulary([_piece_bytes(self.second.id_to_piece(k)) for k in range(self.second.get_piece_size())])
 
+    @cached_property
+    def patient(self) -> tokenizers.Tokenizer:
+        """A slower encoder of the first vocabulary that takes white space of any length."""
+        tokenizer = tokenizers.Tokenizer.from_str(self.byte_level)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _encode_first(self, text: str) -> list[int]:
+        if len(text) > LONG_BLANK and _long_blank(text):
+            return self.patient.encode(text, add_special_tokens=False).ids
+        return self.first.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """Token ids of each text by both; none where their bytes differ from a space and the text."""
         spaced = [" " + t for t in texts]
-        encoded = self.first.encode_batch_fast(spaced, add_special_tokens=False)
-        a = pa.array([x.ids for x in encoded], pa.list_(pa.int32()))
+        a = pa.array([self._encode_first(t) for t in spaced], pa.list_(pa.int32()))
         b = pa.array(self.second.encode(texts, num_threads=1), pa.list_(pa.int32()))
         whole = pa.array([t.encode() for t in spaced], pa.binary())
         same = pc.and_(pc.equal(self.a.joined(a), whole), pc.equal(self.b.joined(b), whole))

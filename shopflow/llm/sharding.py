@@ -93,5 +93,5 @@ def assign(docs: DataFrame, shards: int = SHARDS, id: str = "doc_id", text: str
         "size",
         "text_crc32",
         F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
-        F.floor(F.col("place") / shards).cast("int").alias("slot"),
+        F.floor(F.col("place") / shards).cast("long").alias("slot"),
     )

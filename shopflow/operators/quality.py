@@ -6,8 +6,8 @@ sharing a position are copies and are checked once.
 
 Row-level rules are computed in one projection and unpivoted with
 ``explode`` of the array of broken rule names. For rules that need another table
-(unknown products or users), a first pass over the carts finds the distinct keys
-without a record, and the pass that checks the rows looks them up.
+(unknown products or users), the distinct keys without a record are found first, and
+only rows that name one of these are kept.
 Copies of a row yield identical findings, which are taken once at the end.
 """
 
@@ -20,6 +20,7 @@ from ..functions.numbers import nan_to_null, round_cents
 from ..functions.text import is_blank, strip_space
 from ..functions.times import parse_utc_instant
 from .products import POSITION
+from .sales import rows_with_missing_keys
 
 # Zip codes: five ASCII digits, optionally a hyphen and four more. Patterns end
 # in \z, since Java's $ also matches before a final line break.
@@ -94,6 +95,7 @@ def validate_carts(
     ``duplicate_item`` and ``date_after_fetch``. Table rules:
     ``unknown_product`` and ``unknown_user``.
     """
+    rows = carts.select(position, "id", "userId", "date", "products", "fetched_at")
     items = F.col("products")
     quantities_bad = F.exists(
         items, lambda it: (it["quantity"] != F.floor(it["quantity"])) | (it["quantity"] <= 0)
@@ -105,27 +107,22 @@ def validate_carts(
         "duplicate_item": F.coalesce(F.size(F.array_distinct(ids)) < F.size(ids), F.lit(False)),
         "date_after_fetch": parse_utc_instant("date") > F.col("fetched_at"),
     }
+    row_rules = _broken_rules(rows, rules, position)
 
-    def check(rule: str, key: Column) -> Column:
-        return F.struct(F.lit(rule).alias("rule"), key.cast("long").alias("key"))
-
-    # Keys that a cart names, each with the rule it breaks if no record has it.
-    product_keys = F.transform(F.array_distinct(ids), lambda key: check("unknown_product", key))
-    owner = F.array(check("unknown_user", F.col("userId")))
-    named = F.when(items.isNull(), owner).otherwise(F.concat(product_keys, owner))
-    known = products.select(F.lit("unknown_product").alias("rule"), F.col("id").cast("long").alias("key")).unionByName(
-        users.select(F.lit("unknown_user").alias("rule"), F.col("id").cast("long").alias("key"))
+    item_ids = rows.select(position, "id", F.explode("products.productId").alias("productId"))
+    unknown_product = (
+        rows_with_missing_keys(item_ids, "productId", products, "id")
+        .select(position, "id")
+        .distinct()
+        .withColumn("rule", F.lit("unknown_product"))
     )
-    missing = (
-        carts.select(F.inline(named))
+    unknown_user = (
+        rows_with_missing_keys(rows, "userId", users, "id")
+        .select(position, "id")
         .distinct()
-        .join(known.distinct(), ["rule", "key"], "left_anti")
-        .select(F.col("rule").alias("_rule"), F.col("key").alias("_key"))
+        .withColumn("rule", F.lit("unknown_user"))
     )
-    broken = F.array_compact(F.array(*[F.when(cond, check(name, F.lit(None))) for name, cond in rules.items()]))
-    checks = carts.select(position, "id", F.inline(F.concat(broken, named)))
-    found = checks.join(missing, (F.col("rule") == F.col("_rule")) & F.col("key").eqNullSafe(F.col("_key")), "left")
-    return found.where(F.col("rule").isin(*rules) | F.col("_rule").isNotNull()).select(position, "id", "rule").distinct()
+    return row_rules.unionByName(unknown_product).unionByName(unknown_user)
 
 
 def duplicate_product_ids(products: DataFrame, position: str = POSITION) -> DataFrame:

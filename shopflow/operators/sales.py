@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import cents
 from ..functions.times import parse_utc_instant, utc_day
+from .carts import whole_quantity
 from .products import POSITION, keep_last
 
 # Number of products per category the top-products report keeps.
@@ -282,3 +283,26 @@ def fetch_delay_bands(carts: DataFrame, position: str = POSITION) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("carts"), F.max("days").alias("max_days"))
         .orderBy("band")
     )
+
+
+def sales_table(carts: DataFrame, products: DataFrame, users: DataFrame, position: str = POSITION) -> DataFrame:
+    """Every line item of the carts' latest state with its product, its buyer's city and its amount.
+
+    Both sides joined in have one row per id, so each line item stays one row; without such
+    a product or user their columns are null. Adaptive execution broadcasts a small side and
+    splits the rows of a hot key (the guest account, an unlisted product) in a larger join.
+    """
+    latest = keep_last(carts.select("id", position, "userId", "date", "products"), "id", position)
+    items = latest.select(
+        F.col("id").alias("cart_id"),
+        F.col("userId").alias("user_id"),
+        parse_utc_instant("date").alias("date"),
+        F.posexplode("products").alias("item_index", "item"),
+    ).withColumns({"product_id": F.col("item.productId"), "quantity": whole_quantity(F.col("item.quantity"))})
+    listed = products.select(F.col("id").alias("product_id"), "title", "category", "price_tier", "price")
+    cities = latest_user_cities(users, position).withColumnRenamed("id", "user_id")
+    return items.join(listed, "product_id", "left").join(cities, "user_id", "left").select(
+        *("cart_id", "item_index", "user_id", "date", "product_id", "quantity"),
+        *("title", "category", "price_tier", "price", "city"),
+        (F.col("quantity") * F.col("price")).alias("amount"),
+    )

@@ -345,3 +345,55 @@ SELECT d.day, CAST(sum(d.units) AS BIGINT) AS units,
        CAST(sum(d.units * CAST(round_even(p.price * 100, 0) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue
 FROM per_day d JOIN clean_products p ON d.product_id = p.id
 WHERE p.price IS NOT NULL GROUP BY d.day ORDER BY d.day"""
+
+
+_LATEST_CARTS = f"latest AS ({LATEST_CART_VERSIONS})"
+_MONTH = "CAST(date_trunc('month', CAST(date AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS DATE)"
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {_LATEST_CARTS},
+held AS (
+    SELECT DISTINCT cart, product FROM (SELECT id AS cart, unnest(products).productId AS product FROM latest)
+    WHERE product IN (SELECT id FROM shop_products)),
+n AS (SELECT product, count(*) AS carts FROM held GROUP BY product),
+pairs AS (
+    SELECT a.product AS product_a, b.product AS product_b, count(*) AS carts
+    FROM held a JOIN held b ON a.cart = b.cart AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, pairs.carts, a.carts AS carts_a, b.carts AS carts_b,
+       CAST(pairs.carts AS DOUBLE) * (SELECT count(DISTINCT cart) FROM held) / (CAST(a.carts AS DOUBLE) * b.carts) AS lift
+FROM pairs JOIN n a ON a.product = product_a JOIN n b ON b.product = product_b"""
+
+COHORT_RETENTION = f"""
+WITH {_LATEST_CARTS},
+active AS (SELECT DISTINCT userId, {_MONTH} AS month FROM latest WHERE len(products) > 0),
+cohorts AS (SELECT userId, min(month) AS cohort FROM active GROUP BY userId),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM cohorts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after, count(*) AS active_users,
+       any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS share
+FROM active JOIN cohorts USING (userId) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+
+CART_HISTORY = """
+WITH deliveries AS (SELECT DISTINCT ON (id, src_pos) * FROM shop_carts),
+compared AS (
+    SELECT *, lag(src_pos) OVER w IS NULL OR userId IS DISTINCT FROM lag(userId) OVER w
+        OR date IS DISTINCT FROM lag(date) OVER w OR __v IS DISTINCT FROM lag(__v) OVER w
+        OR products IS DISTINCT FROM lag(products) OVER w AS starts
+    FROM deliveries WINDOW w AS (PARTITION BY id ORDER BY src_pos))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, userId, date, products, __v,
+       fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM compared WHERE starts WINDOW w AS (PARTITION BY id ORDER BY src_pos)"""
+
+MONTH_CLOSE_SALES = f"""
+WITH {_LATEST_CARTS},
+months AS (SELECT DISTINCT {_MONTH} AS month FROM shop_carts),
+at_close AS (
+    SELECT month, arg_max(c, c.src_pos) AS c FROM months JOIN shop_carts c
+      ON c.fetched_at < CAST(month + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC' GROUP BY month, c.id),
+closed AS (SELECT month, c.date AS date, unnest(c.products) AS item FROM at_close),
+items AS (
+    SELECT month, item.productId AS product_id, CAST(trunc(item.quantity) AS BIGINT) AS a, 0 AS b FROM closed WHERE month = {_MONTH}
+    UNION ALL
+    SELECT month, item.productId, 0, CAST(trunc(item.quantity) AS BIGINT)
+    FROM (SELECT {_MONTH} AS month, unnest(products) AS item FROM latest))
+SELECT month, product_id, CAST(sum(a) AS BIGINT) AS units_at_close, CAST(sum(b) AS BIGINT) AS units_now
+FROM items GROUP BY month, product_id"""

@@ -15,8 +15,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import baskets as B
 from ..operators import carts as C
+from ..operators import customers as CU
 from ..operators import decode as D
+from ..operators import history as H
 from ..operators import products as P
 from ..operators import reports as R
 from ..operators import sales as SA
@@ -281,3 +284,26 @@ def fetch_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and exact revenue of priced matched line items per UTC day."""
     return SA.revenue_by_day(cart_line_items(spark, data_dir), clean_products(spark, data_dir))
+
+
+# --- customers, baskets and history -----------------------------------------
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of products that share a cart: how often, and how much more often than chance."""
+    return B.products_bought_together(shop_carts(spark, data_dir), shop_products(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by month of first cart, and the share of them active in each later month."""
+    return CU.cohort_retention(shop_carts(spark, data_dir))
+
+
+def cart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of every cart's content, with the time span in which it was current."""
+    return H.cart_history(shop_carts(spark, data_dir))
+
+
+def month_close_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per month and product as known when the month closed, and as known now."""
+    return H.month_close_sales(shop_carts(spark, data_dir))

@@ -11,6 +11,8 @@ from .job_sql import (
     CLEAN_PRODUCTS_CTE,
     CLEAN_USERS_CTE,
     LINE_ITEMS_CTE,
+    LOADED_AT,
+    _LATEST_CARTS,
     _RATE,
     _nan_null,
     _round_cents,
@@ -252,3 +254,33 @@ WITH decoded AS (
 SELECT src_pos, id AS cart_id, CAST(idx AS INTEGER) AS item_index, item.productId AS product_id,
        item.quantity AS quantity
 FROM (SELECT src_pos, id, unnest(items) AS item, unnest(range(len(items))) AS idx FROM decoded)"""
+
+
+REFRESH_NAMED_WAREHOUSE = f"""
+SELECT 'earlier' AS run, table_name, rows, CASE WHEN rows > 0 THEN {EARLIER_LOADED_AT} END AS loaded_at FROM ({LOAD_WAREHOUSE})
+UNION ALL
+SELECT 'current', table_name, rows, CASE WHEN rows > 0 THEN {LOADED_AT} END FROM ({DIRECT_ETL})"""
+
+SALES_TABLE = f"""
+WITH {CLEAN_PRODUCTS_CTE}, {_LATEST_CARTS},
+cities AS (SELECT id, arg_max(row(address.city), src_pos) AS city FROM shop_users GROUP BY id),
+items AS (SELECT id, userId, date, unnest(products) AS item, unnest(range(len(products))) AS place FROM latest)
+SELECT i.id AS cart_id, CAST(place AS INTEGER) AS item_index, userId AS user_id, CAST(date AS TIMESTAMPTZ) AS date,
+       item.productId AS product_id, CAST(trunc(item.quantity) AS BIGINT) AS quantity,
+       title, category, price_tier, price, city[1] AS city, CAST(trunc(item.quantity) AS BIGINT) * price AS amount
+FROM items i LEFT JOIN clean_products p ON p.id = item.productId LEFT JOIN cities c ON c.id = userId"""
+
+CUSTOMER_SEGMENTS = f"""
+WITH {CLEAN_PRODUCTS_CTE}, {_LATEST_CARTS},
+filled AS (SELECT * FROM latest WHERE len(products) > 0),
+spent AS (
+    SELECT userId, sum(CAST(trunc(item.quantity) AS BIGINT) * CAST(round_even(price * 100, 0) AS BIGINT)) AS cents
+    FROM (SELECT userId, unnest(products) AS item FROM filled) JOIN clean_products p ON p.id = item.productId GROUP BY userId),
+totals AS (
+    SELECT userId AS user_id, max(CAST(date AS TIMESTAMPTZ)) AS last_cart, count(*) AS carts,
+           CAST(coalesce(any_value(cents), 0) AS BIGINT) AS spent_cents
+    FROM filled LEFT JOIN spent USING (userId) GROUP BY userId)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_cart) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY carts) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent_cents) - 1) // count(*) OVER () AS INTEGER) AS spending
+FROM totals"""

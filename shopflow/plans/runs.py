@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..operators import changes as CH
+from ..operators import customers as CU
 from ..operators import quality as Q
 from ..operators import reports as R
+from ..operators import sales as SA
 from ..operators import sketches as SK
 from ..operators.carts import cart_line_items
 from ..operators.decode import decode_nested
@@ -110,6 +112,47 @@ def stage_row_counts(spark: SparkSession, data_dir: str, database: str | None =
     return etl.stage_row_counts(spark, shop_raw(spark, data_dir), database, RUN_LOADED_AT)
 
 
+def refresh_named_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the earlier run and then the current one into one warehouse; rows and load time after each.
+
+    Every run replaces the three tables together. ``database`` names the warehouse; without
+    it, a new name is made up.
+    """
+    database = database or unique_name("shop")
+    sources = {
+        "earlier": (snapshot_raw(spark, data_dir), EARLIER_LOADED_AT),
+        "current": (shop_raw(spark, data_dir), str(RUN_LOADED_AT)),
+    }
+    found = []
+    for run, (raw, loaded_at) in sources.items():
+        clean = {e: etl.clean_entity(e, decode_nested(df, e), loaded_at, POSITION) for e, df in raw.items()}
+        W.publish_tables(clean, database)
+        for entity in W.ENTITIES:
+            row = W.scan(spark, database, entity).agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+            found.append((run, entity, *row))
+    return spark.createDataFrame(found, "run string, table_name string, rows bigint, loaded_at timestamp_ntz")
+
+
+def sales_table(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The current carts' line items with product, buyer's city and amount, saved as table ``sales``.
+
+    Replaces the table in ``database``, or fills a new one if none is named.
+    """
+    products = clean_products(shop_products(spark, data_dir), RUN_LOADED_AT)
+    rows = SA.sales_table(shop_carts(spark, data_dir), products, shop_users(spark, data_dir))
+    table = W.table_name(database or new_database(spark, "sales"), "sales")
+    W.load_table(rows, table, "replace")
+    return spark.table(table)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer buys."""
+    products = clean_products(shop_products(spark, data_dir), RUN_LOADED_AT)
+    totals, folder = CU.customer_totals(shop_carts(spark, data_dir), products), new_work_dir(spark, "customers")
+    totals.write.parquet(folder)
+    return CU.customer_segments(spark.read.schema(totals.schema).parquet(folder))
+
+
 def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole warehouse products table after a direct load of the products."""
     database = new_database(spark, "warehouse")

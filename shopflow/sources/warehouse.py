@@ -21,6 +21,7 @@ write to a table; read it with ``read_merged``.
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 from .. import schemas as S
 from ..operators.products import keep_last
+from ..session import new_work_dir
 
 ENTITIES = ("products", "carts", "users")
 
@@ -86,6 +88,25 @@ def replace_table(df: DataFrame, database: str, entity: str, conform_columns: bo
         df.write.mode("overwrite").format("parquet").option("overwriteSchema", "true").saveAsTable(table)
 
 
+def publish_tables(clean: dict[str, DataFrame], database: str) -> None:
+    """Replace the content of several warehouse tables together.
+
+    All new content is written first, each table's to a folder of its own. Only then are
+    the tables pointed at these folders, which moves no data. A run that stops while it
+    writes leaves every table as it was, and a reader that has started keeps its files.
+    The folders of earlier runs stay; the owner of the storage removes them.
+    """
+    spark = next(iter(clean.values())).sparkSession
+    create_tables(spark, database)
+    written = {}
+    for entity, df in clean.items():
+        written[entity] = os.path.join(new_work_dir(spark, database), entity)
+        conform(df, entity).write.parquet(written[entity])
+    for entity, folder in written.items():
+        spark.sql(f"ALTER TABLE {table_name(database, entity)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table_name(database, entity))
+
+
 def load_table(df: DataFrame, table: str, if_exists: str = "replace") -> bool:
     """Write a frame as a catalog table under a load mode: replace, append or fail.
 

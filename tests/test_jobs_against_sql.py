@@ -50,6 +50,10 @@ CHECKED = {
     "revenue_by_category": True,
     "fetch_delay_bands": True,
     "revenue_by_day": True,
+    "products_bought_together": False,
+    "cohort_retention": False,
+    "cart_history": False,
+    "month_close_sales": False,
 }
 
 

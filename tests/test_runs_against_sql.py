@@ -29,6 +29,9 @@ CHECKED = [
     "product_changes",
     "transform_snapshot",
     "load_warehouse",
+    "refresh_named_warehouse",
+    "sales_table",
+    "customer_segments",
 ]
 
 SPARK_JOB = {"decode_rating_text": "shopflow.plans.jobs", "decode_cart_items_text": "shopflow.plans.jobs"}
@@ -49,7 +52,15 @@ def test_run_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["validate_products", "validate_users", "validate_carts", "merge_users_into_warehouse"]
+    "name",
+    [
+        "validate_products",
+        "validate_users",
+        "validate_carts",
+        "merge_users_into_warehouse",
+        "sales_table",
+        "customer_segments",
+    ],
 )
 def test_run_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(_job(name)(spark, odd_dir), getattr(run_sql, name.upper()), odd_dir)

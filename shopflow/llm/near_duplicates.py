@@ -32,6 +32,8 @@ RECALL = 0.9999
 MAX_HASHES = 128
 #: Most classes on either side of a cell.
 CELL = 512
+#: N-grams on either side of a cell, on average; 8 bytes each.
+CELL_GRAMS = 500_000
 #: N-grams hashed at a time.
 BLOCK = 4096
 
@@ -70,12 +72,13 @@ def _signatures(bands: int, rows: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            keys, found = [], []
+            keys, found, sizes = [], [], []
             for text in batch["text"]:
                 grams = shingle_set(text, known)
+                sizes.append(len(grams))
                 keys.append(_set_key(grams) if len(grams) else None)
                 found.append(band_hashes(grams, bands, rows).view(np.int64).tobytes() if len(grams) else None)
-            yield pd.DataFrame({"id": batch["id"], "key": keys, "bands": found})
+            yield pd.DataFrame({"id": batch["id"], "key": keys, "bands": found, "size": sizes})
 
     return run
 
@@ -84,9 +87,8 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         values = [np.frombuffer(x, np.int64) for x in batch["bands"]]
         counts = [len(x) for x in values]
-        yield pd.DataFrame(
-            {"bucket": np.concatenate(values) if values else np.empty(0, np.int64), "key": batch["key"].repeat(counts)}
-        )
+        buckets = np.concatenate(values) if values else np.empty(0, np.int64)
+        yield pd.DataFrame({"bucket": buckets, "key": batch["key"].repeat(counts), "size": batch["size"].repeat(counts)})
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,21 +187,21 @@ def near_duplicates(
     bands, rows = band_plan(similarity, recall)
     texts = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = saved(texts.mapInPandas(_signatures(bands, rows), f"id {id_type}, key binary, bands binary"), "signatures")
+    signed = saved(texts.mapInPandas(_signatures(bands, rows), f"id {id_type}, key binary, bands binary, size long"), "signatures")
     classes = signed.filter("key is not null").groupBy("key").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.min("bands").alias("bands")
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.min("bands").alias("bands"), F.min("size").alias("size")
     )
-    members = classes.select("key", "bands").mapInPandas(_unpack, "bucket long, key binary")
+    members = classes.select("key", "bands", "size").mapInPandas(_unpack, "bucket long, key binary, size long")
     member = F.xxhash64("key")
     shared = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
+        .agg(F.count("*").alias("n"), F.sum("size").alias("grams"), F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64(member)).alias("y"))
         .filter("n > 1")
     )
-    merged = shared.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"))
+    merged = shared.groupBy("n", "grams", "x", "y").agg(F.min("bucket").alias("bucket"))
     placed = saved(
         members.join(merged, "bucket").groupBy("key").agg(
-            F.collect_list(F.struct("bucket", "n")).alias("places")  # one per band at most
+            F.collect_list(F.struct("bucket", "n", "grams")).alias("places")  # one per band at most
         ),
         "placed",
     )
@@ -209,9 +211,9 @@ def near_duplicates(
             F.col("id").eqNullSafe(F.col("class_doc")),
         )
         .select("text", "key", "copies", "places")
-        .mapInPandas(_sets, "key binary, copies long, places array<struct<bucket:long,n:long>>, grams binary")
+        .mapInPandas(_sets, "key binary, copies long, places array<struct<bucket:long,n:long,grams:long>>, grams binary")
     )
-    chunks = F.ceil(F.col("place.n") / CELL).cast("int")
+    chunks = F.ceil(F.greatest(F.col("place.n") / CELL, F.col("place.grams") / CELL_GRAMS)).cast("int")
     spread = (
         full.select("*", F.explode("places").alias("place"))
         .withColumn("side", F.pmod(F.xxhash64("key", "place.bucket"), chunks).cast("int"))

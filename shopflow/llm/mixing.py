@@ -97,13 +97,39 @@ def land(sizes: list[float], chances: list[float]) -> list[float]:
     return chances
 
 
+def exchange(sizes: list[float], chances: list[float], taken: list[float]) -> list[float]:
+    """Swap decided documents until the words taken come as near to the expected ones as swaps bring them.
+
+    Each swap trades a document that was taken for one that was not, or for none; only
+    documents whose chance was open take part.
+    """
+    size, result = np.array([*sizes, 0.0]), np.array([*taken, 0.0])
+    open_ = np.array([*(0 < c < 1 for c in chances), True])
+    off = float(size[:-1] @ (result[:-1] - chances))
+    while abs(off) >= 0.5:
+        result[-1] = 1.0  # nothing, as a document of size 0 on either side
+        out = np.flatnonzero(open_ & (result == 1))
+        into = np.append(np.flatnonzero(open_ & (result == 0)), len(sizes))
+        into = into[np.argsort(size[into], kind="stable")]
+        near = np.searchsorted(size[into], size[out] - off)
+        near = np.stack([np.maximum(near - 1, 0), np.minimum(near, len(into) - 1)])
+        rest = np.abs(off - size[out] + size[into[near]])
+        side, at = np.unravel_index(np.argmin(rest), rest.shape)
+        if rest[side, at] > abs(off) - 1e-6:
+            break
+        a, b = out[at], into[near[side, at]]
+        off += size[b] - size[a]
+        result[a], result[b] = 0.0, 1.0
+    return result[:-1].tolist()
+
+
 def _settle(last: bool):
     def run(chunk: pd.DataFrame) -> pd.DataFrame:
         chunk = chunk.sort_values(["draw", "id", "size"], na_position="last", ignore_index=True)
         rng = np.random.default_rng([SEED, len(chunk), int(chunk["draw"].iloc[0]) & 0xFFFFFFFF])
         sizes, chances = chunk["size"].astype(float).tolist(), chunk["chance"].tolist()
-        chances = balance(sizes, chances, rng)
-        return chunk.assign(chance=land(sizes, chances) if last else chances)
+        balanced = balance(sizes, chances, rng)
+        return chunk.assign(chance=exchange(sizes, chances, land(sizes, balanced)) if last else balanced)
 
     return run
 

@@ -33,8 +33,12 @@ MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINE_PERCENT = 40
 #: Mean word lengths of running text.
 MEAN_WORD_LENGTH = (2, 16)
-#: Texts on which the rules are timed. Only their order depends on it.
+#: Texts on which the rules are timed, their greatest length, the share they are drawn from
+#: (one in so many) and the rounds over them. Only the order of the rules depends on these.
 SAMPLE_TEXTS = 400
+SAMPLE_LENGTH = 20_000
+SAMPLE_SHARE = 16
+SAMPLE_REPEATS = 20
 #: Columns that ``measure`` adds.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -178,18 +182,26 @@ STANDARD_RULES = [
 def order_rules(docs: DataFrame, rules: list[Rule], text: str = "text") -> list[Rule]:
     """The rules by rejections per second on a sample of the texts, best first.
 
-    The sample is the first ``SAMPLE_TEXTS`` texts that Spark finds, so that only a
-    few partitions are read; on an empty table the rules keep their order.
+    The sample holds up to ``SAMPLE_TEXTS`` texts of at most ``SAMPLE_LENGTH`` characters,
+    drawn by a hash. A rule's cost is how much longer it takes for ``SAMPLE_REPEATS`` more
+    rounds over them, so the time to start a job doesn't count. Without a sample, as on
+    very small tables, the rules keep their order. No order changes what is kept.
     """
-    texts = docs.select(F.col(text).cast("string").alias("text")).take(SAMPLE_TEXTS)
+    whole = docs.select(F.col(text).cast("string").alias("text"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(SAMPLE_SHARE)) == 0
+    texts = whole.filter(drawn & (F.length("text") <= SAMPLE_LENGTH)).take(SAMPLE_TEXTS)
     if not texts:
         return rules
     sample = docs.sparkSession.createDataFrame(texts, "text string")
     worth = {}
     for rule in rules:
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(_over_text(F.col("text"), rule.rejects))).first()[0]
-        worth[rule.name] = rejected / max(time.monotonic() - began, 1e-6)
+        taken, rejected = [], 0
+        for rounds in (1, 1, 1 + SAMPLE_REPEATS):  # the first also compiles the rule
+            began = time.monotonic()
+            repeated = sample.select("text", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
+            rejected = repeated.agg(F.count_if(_over_text(F.col("text"), rule.rejects))).first()[0]
+            taken.append(time.monotonic() - began)
+        worth[rule.name] = rejected / max(taken[2] - taken[1], 1e-3)
     return sorted(rules, key=lambda rule: (-worth[rule.name], rule.name))
 
 

@@ -64,11 +64,11 @@ class State:
 
 
 class Words(dict):
-    """Packed ids of words after a fixed start, remembered for up to ``MEMORY`` short words."""
+    """Packed ids of words after a fixed start, remembered for up to ``limit`` short words."""
 
-    def __init__(self, encode: Callable[[str], bytes], start: str = ""):
+    def __init__(self, encode: Callable[[str], bytes], start: str = "", limit: int = MEMORY):
         super().__init__()
-        self.encode, self.start = encode, start
+        self.encode, self.start, self.limit = encode, start, limit
         self.marks = {mark: encode(mark) for mark in MARKS}
 
     def __missing__(self, word: str) -> bytes:
@@ -78,7 +78,7 @@ class Words(dict):
             return self[word[:-1]] + mark
         ids = self.encode(self.start + word)
         if len(word) <= SHORT_PIECE:
-            if len(self) >= MEMORY:
+            if len(self) >= self.limit:
                 self.clear()
             self[word] = ids
         return ids
@@ -87,8 +87,8 @@ class Words(dict):
 class Encoder:
     """Text to token ids for one rank file."""
 
-    def __init__(self, ranks: bytes):
-        self.ranks = read_tokens(ranks)
+    def __init__(self, ranks: bytes, memory: int = MEMORY):
+        self.ranks, self.memory = read_tokens(ranks), memory
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(PIECES).findall
@@ -110,7 +110,8 @@ class Encoder:
                 node = after
             self.token_at[node] = rank
         self._restart()
-        self.words, self.spaced_words = Words(self._encode_pieces), Words(self._encode_pieces, " ")
+        self.words = Words(self._encode_pieces, limit=memory)
+        self.spaced_words = Words(self._encode_pieces, " ", memory)
 
     def _restart(self) -> None:
         self.states: dict[tuple, State] = {}
@@ -162,7 +163,7 @@ class Encoder:
         pair = (before + 1) << 32 | token
         fits = self.fits.get(pair)
         if fits is None:
-            if len(self.fits) >= MEMORY:
+            if len(self.fits) >= self.memory:
                 self.fits.clear()
             fits = self.fits[pair] = self.follows(before, token)
         return fits
@@ -286,9 +287,9 @@ def decode_chunks(tokens: dict[int, bytes], ids: bytes) -> Iterator[str]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> Encoder:
+def _encoder(ranks: bytes, memory: int = MEMORY) -> Encoder:
     """One encoder per Python worker, shared by its tasks."""
-    return Encoder(ranks)
+    return Encoder(ranks, memory)
 
 
 @lru_cache(maxsize=1)
@@ -296,18 +297,26 @@ def _tokens(ranks: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_tokens(ranks).items()}
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "ids", memory: int = MEMORY) -> DataFrame:
     """Add the token ids of each text as packed little-endian unsigned 32-bit integers.
 
     Null and empty texts have no tokens (an empty value). Rows are handled alone;
-    a column named ``into`` is replaced.
+    a column named ``into`` is replaced. ``memory`` is how many words, and pairs of
+    tokens, a Python worker remembers; fewer take less memory and more time.
     """
 
-    def run(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(ranks)
-        return texts.map(lambda t: encoder.encode(t or ""))
+    docs = docs.drop(into).withColumn(text, F.col(text).cast("string"))
+    schema = T.StructType([*docs.schema.fields, T.StructField(into, T.BinaryType())])
 
-    return docs.withColumn(into, F.pandas_udf(run, "binary")(F.coalesce(F.col(text).cast("string"), F.lit(""))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks, memory)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = [encoder.encode(t.as_py() or "") for t in rows.column(text)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary())], [*rows.schema.names, into])
+
+    return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, packed as little-endian unsigned 32-bit integers."""
-    encoded = byte_pairs.encode(docs, byte_pairs.read_ranks(spark))
+    # The workers still hold memory of the stages before, so they remember fewer words here.
+    encoded = byte_pairs.encode(docs.select("doc_id", "source", "text"), byte_pairs.read_ranks(spark), memory=200_000)
     return encoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

@@ -19,6 +19,7 @@ from ..operators import baskets as B
 from ..operators import carts as C
 from ..operators import customers as CU
 from ..operators import decode as D
+from ..operators import forecast as FO
 from ..operators import history as H
 from ..operators import products as P
 from ..operators import reports as R
@@ -29,6 +30,9 @@ from ..session import read_table
 # Load time stamped on clean rows by the jobs below (a local wall-clock time).
 RUN_LOADED_AT = dt.datetime(2025, 1, 1, 6, 0, 0)
 
+# First day (UTC) of the weeks that the demand forecast covers.
+FORECAST_START = dt.datetime(2024, 12, 2)
+
 
 def shop_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered product records."""
@@ -307,3 +311,10 @@ def cart_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_close_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per month and product as known when the month closed, and as known now."""
     return H.month_close_sales(shop_carts(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product expected in each of four weeks, beside those ordered in the end."""
+    carts = shop_carts(spark, data_dir)
+    forecast = FO.forecast_units(carts, clean_products(spark, data_dir), FORECAST_START)
+    return FO.with_actual_units(forecast, carts, FORECAST_START)

@@ -254,7 +254,7 @@ DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 def jdbc_warehouse_roundtrip(
-    spark: SparkSession, data_dir: str, url: str | None = None, ranges: int = 4
+    spark: SparkSession, data_dir: str, url: str | None = None, ranges: int | None = None
 ) -> DataFrame:
     """Replace a JDBC carts table with the line items and read it back in ranges."""
     url = url or f"jdbc:derby:memory:shopflow_{uuid.uuid4().hex[:12]};create=true"

@@ -1,10 +1,10 @@
 """Delimited-text snapshots of the raw and clean layers.
 
-Snapshots are header-first CSV directories written in parallel (one part file
-per partition) and replaced as a whole. The dialect keeps text exactly:
+Snapshots are header-first CSV directories written in parallel (part files of
+at most ``FILE_RECORDS`` records) and replaced as a whole. The dialect keeps text exactly:
 quotes are doubled, values are quoted when needed, leading and trailing white
-space is kept, and records may span lines (so readers use ``multiLine``, which
-reads each part file in one task). Nested raw cells are stored as
+space is kept, and records may span lines. Such files can only be read whole, one
+task each, so the bound on their records is what spreads a large table over tasks. Nested raw cells are stored as
 Python-literal text that decodes back to the same value; timestamps keep
 microseconds and, for instants, their UTC offset. Null is an empty field.
 """
@@ -31,12 +31,16 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Records of one part file: some 100 MB of carts.
+FILE_RECORDS = 500_000
+
 READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header-first CSV snapshot, replacing any earlier one."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer.option("quoteAll", "true").option("maxRecordsPerFile", str(FILE_RECORDS)).csv(path)
 
 
 def read_csv(
@@ -102,10 +106,17 @@ def write_clean_snapshot(df: DataFrame, path: str) -> None:
 
 
 def read_clean_snapshot(
-    spark: SparkSession, path: str, entity: str, multi_line: bool = True
+    spark: SparkSession, path: str, entity: str, multi_line: bool | None = None
 ) -> DataFrame:
-    """Read a clean snapshot with the entity's clean schema."""
-    return read_csv(spark, path, S.CLEAN_SCHEMAS[entity], multi_line)
+    """Read a clean snapshot with the entity's clean schema.
+
+    Tables without text columns (carts) hold no line breaks, so their files are split,
+    unless ``multi_line`` says otherwise.
+    """
+    schema = S.CLEAN_SCHEMAS[entity]
+    if multi_line is None:
+        multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    return read_csv(spark, path, schema, multi_line)
 
 
 def null_normalized(df: DataFrame) -> DataFrame:

@@ -150,6 +150,21 @@ def test_fail_mode_keeps_first_write(spark, sf0001):
     assert spark.table(table).count() == clean.count()
 
 
+def test_jdbc_ranges_of_uneven_keys_hold_equal_shares(spark):
+    url = f"jdbc:derby:memory:u{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": runs.DERBY_DRIVER}
+    # Most keys lie close together, one holds a tenth of all rows, some are far off, negative or null.
+    keys = [*range(3000), *[5000] * 400, *[10**12 + k * 10**9 for k in range(300)], *[-(10**6) * k for k in range(1, 300)], None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k long")
+    J.write_table(rows, url, "uneven", properties=props)
+    back = J.read_ranges(spark, url, "uneven", '"k"', 8, rows.schema, props)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(r.k or 0 for r in back.collect()) == sorted(k or 0 for k in keys)
+    assert 7 <= len(sizes) <= 10 and max(sizes) <= 1.25 * len(keys) / 8
+    J.write_table(rows.limit(0), url, "uneven", properties=props)
+    assert J.read_ranges(spark, url, "uneven", '"k"', None, rows.schema, props).count() == 0
+
+
 def test_jdbc_ranges_cover_every_row_once(spark, sf0001):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": runs.DERBY_DRIVER}

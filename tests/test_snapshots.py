@@ -84,3 +84,13 @@ def test_roundtrip_report_counts_multiset_difference(spark):
     b = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y"), (3, "")], "k int, v string")
     r = SN.roundtrip_report("t", a, b).first()
     assert (r.rows_written, r.rows_read, r.mismatched) == (4, 4, 2)
+
+
+def test_large_snapshots_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(SN, "FILE_RECORDS", 100)
+    path = _fresh("many_files")
+    rows = spark.range(1000).selectExpr("id", "concat('line\\n', id) as text").coalesce(1)
+    SN.write_csv(rows, path)
+    back = SN.read_csv(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == sorted(rows.collect())

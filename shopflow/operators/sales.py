@@ -301,7 +301,8 @@ def sales_table(carts: DataFrame, products: DataFrame, users: DataFrame, positio
     ).withColumns({"product_id": F.col("item.productId"), "quantity": whole_quantity(F.col("item.quantity"))})
     listed = products.select(F.col("id").alias("product_id"), "title", "category", "price_tier", "price")
     cities = latest_user_cities(users, position).withColumnRenamed("id", "user_id")
-    return items.join(listed, "product_id", "left").join(cities, "user_id", "left").select(
+    matched = items.join(listed.hint("shuffle_hash"), "product_id", "left")
+    return matched.join(cities.hint("shuffle_hash"), "user_id", "left").select(
         *("cart_id", "item_index", "user_id", "date", "product_id", "quantity"),
         *("title", "category", "price_tier", "price", "city"),
         (F.col("quantity") * F.col("price")).alias("amount"),

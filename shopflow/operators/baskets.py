@@ -15,6 +15,9 @@ from .products import POSITION
 
 # First members of pairs that one row yields; longer carts are split.
 PAIR_BLOCK = 64
+# Delivered carts whose pairs one task counts, so that its memory doesn't grow with the table.
+CARTS_PER_TASK = 250_000
+LEAST_TASKS = 8
 
 
 def cart_products(carts: DataFrame, position: str = POSITION) -> DataFrame:
@@ -52,10 +55,12 @@ def products_bought_together(carts: DataFrame, products: DataFrame, position: st
     held = lists.select("cart_id", F.explode("members").alias("product")).join(known, "product", "left_semi")
     per_product = held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     all_carts = held.select("cart_id").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
-    pairs = _pairs(lists).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("carts"))
-    # The joins also drop pairs with an unlisted product.
+    tasks = max(LEAST_TASKS, -(-carts.count() // CARTS_PER_TASK))
+    pairs = _pairs(lists.repartition(tasks, "cart_id")).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("carts"))
+    # The joins also drop pairs with an unlisted product. They look up one row per product
+    # in a hash table, so the many pairs are never sorted.
     for side in ("a", "b"):
         counts = per_product.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"carts_{side}"))
-        pairs = pairs.join(counts, f"product_{side}")
+        pairs = pairs.join(counts.hint("shuffle_hash"), f"product_{side}")
     lift = F.col("carts").cast("double") * all_carts / (F.col("carts_a").cast("double") * F.col("carts_b"))
     return pairs.select("product_a", "product_b", "carts", "carts_a", "carts_b", lift.alias("lift"))
